@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.plans import reports
-from hearthline.sources.tables import read_snapshot_tables
+from hearthline.plans import reports, staging
+from hearthline.session import work_dir
+from hearthline.sources.feed import read_feed_table
+from hearthline.sources.tables import read_snapshot_tables, read_table, table_path
 
 
 def _report(spark: SparkSession, tables_dir: str, fn, *names: str) -> DataFrame:
@@ -69,3 +71,47 @@ def expense_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 def state_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report(spark, tables_dir, reports.state_dashboard,
                    "cities", "offices", "agents", "deals", "revenues", "expenses")
+
+
+# --- feed staging ------------------------------------------------------------
+
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_feed_table(spark, tables_dir)
+
+
+def staged_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging rows of the folder's feed, computed (not written)."""
+    return staging.stage(_feed(spark, tables_dir))
+
+
+def feed_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate and stage the whole feed; write staging and quarantine; return staging."""
+    out_dir = out_dir or work_dir(spark, "feed_ingest")
+    feed = _feed(spark, tables_dir)
+    staging.stage(feed).write.mode("errorifexists").parquet(table_path(out_dir, "staging_raw_data"))
+    staging.quarantine(feed).write.mode("errorifexists").parquet(table_path(out_dir, "feed_quarantine"))
+    return read_table(spark, out_dir, "staging_raw_data")
+
+
+def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.quarantine(_feed(spark, tables_dir))
+
+
+def normalize_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.normalized_states(_feed(spark, tables_dir))
+
+
+def clean_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.cleaned_prices(_feed(spark, tables_dir))
+
+
+def row_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.line_ordinals(_feed(spark, tables_dir))
+
+
+def feed_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.quality_profile(_feed(spark, tables_dir))
+
+
+def agent_office_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.agent_office_conflicts(staged_feed(spark, tables_dir))
