@@ -12,8 +12,12 @@ Run one from the command line with ``python -m hearthline JOB TABLE_FOLDER``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hearthline.plans import load as L
 from hearthline.plans import reports, staging
+from hearthline.plans import warehouse as W
+from hearthline.sources import snapshots
 from hearthline.session import work_dir
 from hearthline.sources.feed import read_feed_table
 from hearthline.sources.tables import read_snapshot_tables, read_table, table_path
@@ -115,3 +119,148 @@ def feed_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def agent_office_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.agent_office_conflicts(staged_feed(spark, tables_dir))
+
+
+# --- the warehouse load, step by step ----------------------------------------------
+
+def _load_seeds(spark: SparkSession, tables_dir: str, params: L.LoadParams) -> L.Seeds:
+    t = read_snapshot_tables(spark, tables_dir, ["cities", "homes", "expenses"])
+    return L.seeds_from_tables(t["cities"], t["homes"], t["expenses"], params)
+
+
+def _dimensions(spark: SparkSession, tables_dir: str, params: L.LoadParams = L.LoadParams()):
+    staged = staged_feed(spark, tables_dir)
+    seeds = _load_seeds(spark, tables_dir, params)
+    return staged, seeds, L.dimensions(staged, seeds, params)
+
+
+def _natural(spark: SparkSession, tables_dir: str, params: L.LoadParams = L.LoadParams()) -> L.NaturalLoad:
+    staged = staged_feed(spark, tables_dir)
+    return L.build(staged, _load_seeds(spark, tables_dir, params), params)
+
+
+def seed_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.seed_dimensions(_load_seeds(spark, tables_dir, L.LoadParams()))
+
+
+def load_zip_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dimensions(spark, tables_dir)[2]["zip_codes"].select("zip_code", "city_name")
+
+
+def load_neighborhoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dimensions(spark, tables_dir)[2]["neighborhoods"].select("neighborhood_name", "city_name")
+
+
+def load_offices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dimensions(spark, tables_dir)[2]["offices"].select(
+        "office_name", "city_name", "zip_code", "email")
+
+
+def load_schools(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dimensions(spark, tables_dir)[2]["schools"].select(
+        "school_name", "zip_code", "school_level", "rating")
+
+
+def load_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dimensions(spark, tables_dir)[2]["agents"].select(
+        "email", "first_name", "last_name", "phone", "office_name")
+
+
+def load_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dimensions(spark, tables_dir)[2]["clients"].select(
+        "email", "first_name", "last_name", "phone", "client_type", "assigned_agent_email")
+
+
+def load_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dimensions(spark, tables_dir)[2]["assignments"].select(
+        "client_email", "agent_email", "service_name", "status")
+
+
+def resolve_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    staged, seeds, dims = _dimensions(spark, tables_dir)
+    return L.resolved_rows(staged, seeds, dims).select("raw_id", "idx", "missing", "commission_pct")
+
+
+def assign_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _natural(spark, tables_dir).rows.select(
+        "raw_id", F.col("client_email").alias("seller_email"), "buyer_email")
+
+
+def load_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _natural(spark, tables_dir).properties.select(
+        "address", "zip_code", "neighborhood_name", "city_name", "property_type", "bedrooms",
+        "bathrooms", "sqft")
+
+
+def load_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _natural(spark, tables_dir).features.select(
+        "address", "zip_code", "feature_name", "feature_value")
+
+
+def link_schools(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _natural(spark, tables_dir).school_links.select(
+        "address", "zip_code", "school_name", "distance_miles")
+
+
+def load_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _natural(spark, tables_dir).listings.select(
+        "address", "zip_code", "list_date", "seller_email", "agent_email", "service_name",
+        "asking_price", "status")
+
+
+def load_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _natural(spark, tables_dir).appointments.select(
+        "buyer_email", "address", "zip_code", "list_date", "appointment_datetime", "agent_email",
+        "appointment_type", "status")
+
+
+def load_open_houses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _natural(spark, tables_dir).open_houses.select(
+        "address", "zip_code", "list_date", "start_time", "end_time", "agent_email",
+        "attendees_count")
+
+
+def load_attendees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _natural(spark, tables_dir).attendees.select(
+        "address", "zip_code", "list_date", "client_email", "signed_in_at", "interest_level")
+
+
+def load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _natural(spark, tables_dir).transactions.select(
+        "address", "zip_code", "list_date", "buyer_email", "closing_agent_email", "agreed_price",
+        "closing_date", "status")
+
+
+def load_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _natural(spark, tables_dir).participants.select(
+        "address", "zip_code", "list_date", "client_email", "role", "notes")
+
+
+def load_revenues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _natural(spark, tables_dir).revenues.select(
+        "address", "zip_code", "list_date", "amount", "revenue_date", "notes")
+
+
+def load_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _natural(spark, tables_dir).expenses.select(
+        "address", "zip_code", "list_date", "category_name", "amount", "expense_date")
+
+
+# --- whole loads ---------------------------------------------------------------------
+
+def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    return snapshots.row_counts(tables)
+
+
+def warehouse_initial_load(spark: SparkSession, tables_dir: str, root: str | None = None,
+                           params: L.LoadParams = L.LoadParams(), set_aside: bool = True) -> DataFrame:
+    """Build the normalised warehouse from the folder's feed into a new, empty warehouse root.
+
+    Rows whose lookups fail are set aside (``load_rejects``) unless
+    ``set_aside`` is False, in which case they stop the load.
+    """
+    root = root or work_dir(spark, "warehouse")
+    staged = staged_feed(spark, tables_dir)
+    _, tables = W.run_load(spark, staged, _load_seeds(spark, tables_dir, params), root, params,
+                           set_aside=set_aside)
+    return _row_counts(tables)

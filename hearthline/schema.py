@@ -236,3 +236,134 @@ WAREHOUSE_TABLES = list(WAREHOUSE_DDL)
 
 def warehouse_schema(name: str) -> StructType:
     return StructType.fromDDL(WAREHOUSE_DDL[name])
+
+# Columns of the normalised warehouse that may hold NULL.
+WAREHOUSE_NULLABLE = {
+    "staging_raw_data": set(STAGING_COLUMNS) - {"raw_id"},
+    "offices": {"phone", "email"},
+    "agents": {"phone"},
+    "clients": {"phone", "client_type", "assigned_agent_id"},
+    "service_types": {"default_commission_pct"},
+    "client_agent_assignments": {"service_type_id", "status"},
+    "property_types": {"description"},
+    "property_features": {"feature_value"},
+    "transaction_participants": {"notes"},
+    "revenues": {"notes"},
+    "expense_categories": {"description"},
+    "appointments": {"appointment_type", "status", "notes"},
+    "open_houses": {"attendees_count"},
+    "open_house_attendees": {"interest_level"},
+    "schools": {"school_level", "rating", "address"},
+    "property_school_proximity": {"distance_miles"},
+}
+
+# Character limits of the normalised warehouse's text columns, by column name.
+WAREHOUSE_TEXT_LIMITS = {
+    "address": 255, "property_address": 255, "feature_value": 255,
+    "first_name": 100, "last_name": 100, "city_name": 100, "state_name": 100,
+    "neighborhood_name": 100, "category_name": 100, "feature_name": 100,
+    "email": 150, "office_name": 150, "school_name": 150, "district_name": 150,
+    "agent_full_name": 150, "client_full_name": 150, "agent_email": 150, "client_email": 150,
+    "zip_code": 20, "state_abbr": 10, "state_code": 10,
+}
+WAREHOUSE_UNLIMITED = {"notes", "description"}
+
+WAREHOUSE_NATURAL_KEYS = {
+    "staging_raw_data": [["raw_id"]],
+    "states": [["state_id"], ["state_abbr"], ["state_name"]],
+    "cities": [["city_id"], ["city_name", "state_id"]],
+    "zip_codes": [["zip_code_id"], ["zip_code"]],
+    "neighborhoods": [["neighborhood_id"], ["neighborhood_name", "city_id"]],
+    "offices": [["office_id"], ["office_name"]],
+    "agents": [["agent_id"], ["email"]],
+    "clients": [["client_id"], ["email"]],
+    "service_types": [["service_type_id"], ["service_name"]],
+    "client_agent_assignments": [["assignment_id"], ["client_id", "agent_id", "service_type_id"]],
+    "property_types": [["property_type_id"], ["type_name"]],
+    "properties": [["property_id"], ["address", "zip_code_id"]],
+    "property_features": [["feature_id"], ["property_id", "feature_name"]],
+    "listings": [["listing_id"], ["property_id", "list_date"]],
+    "transactions": [["transaction_id"], ["listing_id"]],
+    "transaction_participants": [["participant_id"], ["transaction_id", "client_id", "role"]],
+    "revenues": [["revenue_id"], ["transaction_id"]],
+    "expense_categories": [["category_id"], ["category_name"]],
+    "expenses": [["expense_id"], ["transaction_id", "category_id"]],
+    "appointments": [["appointment_id"], ["client_id", "listing_id", "appointment_datetime"]],
+    "open_houses": [["open_house_id"], ["listing_id", "start_time"]],
+    "open_house_attendees": [["attendee_id"], ["open_house_id", "client_id"]],
+    "school_districts": [["district_id"], ["district_name"]],
+    "schools": [["school_id"], ["school_name"]],
+    "property_school_proximity": [["proximity_id"], ["property_id", "school_id"]],
+}
+
+# (child table, child column, parent table) for the 40 foreign keys.
+WAREHOUSE_REFERENCES = [
+    ("cities", "state_id", "states"),
+    ("zip_codes", "city_id", "cities"),
+    ("neighborhoods", "city_id", "cities"),
+    ("offices", "city_id", "cities"),
+    ("offices", "zip_code_id", "zip_codes"),
+    ("agents", "office_id", "offices"),
+    ("clients", "assigned_agent_id", "agents"),
+    ("client_agent_assignments", "client_id", "clients"),
+    ("client_agent_assignments", "agent_id", "agents"),
+    ("client_agent_assignments", "service_type_id", "service_types"),
+    ("properties", "neighborhood_id", "neighborhoods"),
+    ("properties", "zip_code_id", "zip_codes"),
+    ("properties", "property_type_id", "property_types"),
+    ("property_features", "property_id", "properties"),
+    ("listings", "property_id", "properties"),
+    ("listings", "seller_client_id", "clients"),
+    ("listings", "agent_id", "agents"),
+    ("listings", "service_type_id", "service_types"),
+    ("transactions", "listing_id", "listings"),
+    ("transactions", "buyer_client_id", "clients"),
+    ("transactions", "closing_agent_id", "agents"),
+    ("transaction_participants", "transaction_id", "transactions"),
+    ("transaction_participants", "client_id", "clients"),
+    ("revenues", "transaction_id", "transactions"),
+    ("expenses", "transaction_id", "transactions"),
+    ("expenses", "category_id", "expense_categories"),
+    ("appointments", "client_id", "clients"),
+    ("appointments", "agent_id", "agents"),
+    ("appointments", "listing_id", "listings"),
+    ("open_houses", "listing_id", "listings"),
+    ("open_houses", "agent_id", "agents"),
+    ("open_house_attendees", "open_house_id", "open_houses"),
+    ("open_house_attendees", "client_id", "clients"),
+    ("school_districts", "city_id", "cities"),
+    ("school_districts", "state_id", "states"),
+    ("schools", "district_id", "school_districts"),
+    ("schools", "city_id", "cities"),
+    ("schools", "zip_code_id", "zip_codes"),
+    ("property_school_proximity", "property_id", "properties"),
+    ("property_school_proximity", "school_id", "schools"),
+]
+
+
+def snapshot_required(table: str, column: str) -> bool:
+    return column not in SNAPSHOT_NULLABLE.get(table, set())
+
+
+def snapshot_limit(table: str, column: str) -> int | None:
+    if column in UNLIMITED_TEXT:
+        return None
+    return SNAPSHOT_TEXT_LIMITS.get(column, DEFAULT_TEXT_LIMIT)
+
+
+def snapshot_keys() -> dict[str, list[list[str]]]:
+    out = {}
+    for name in SNAPSHOT_TABLES:
+        first = SNAPSHOT_DDL[name].split(" ", 1)[0]
+        out[name] = [[first], SNAPSHOT_NATURAL_KEYS[name]]
+    return out
+
+
+def warehouse_required(table: str, column: str) -> bool:
+    return column not in WAREHOUSE_NULLABLE.get(table, set())
+
+
+def warehouse_limit(table: str, column: str) -> int | None:
+    if column in WAREHOUSE_UNLIMITED:
+        return None
+    return WAREHOUSE_TEXT_LIMITS.get(column, DEFAULT_TEXT_LIMIT)

@@ -38,17 +38,16 @@ def build_session(app_name: str = "hearthline", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Reads ``spark.checkpoint.dir`` (or a folder set with ``setCheckpointDir``);
-    raises when neither is set, since a cluster job must not fall back to a
-    local temporary folder.
+    Reads ``spark.checkpoint.dir`` (or a folder set with ``setCheckpointDir``).
+    When neither is set it falls back to a folder inside the session's
+    warehouse directory (``spark.sql.warehouse.dir``), which a cluster keeps
+    on shared storage; it never picks a machine-local temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "all executors (for example an HDFS or object-store path)")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_hearthline_checkpoints"
     return root.rstrip("/")
 
 
