@@ -14,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline import schema as S
+from hearthline.plans import audit as A
 from hearthline.plans import load as L
+from hearthline.plans import merges as G
 from hearthline.plans import reports, staging
 from hearthline.plans import warehouse as W
 from hearthline.sources import snapshots
@@ -264,3 +267,169 @@ def warehouse_initial_load(spark: SparkSession, tables_dir: str, root: str | Non
     _, tables = W.run_load(spark, staged, _load_seeds(spark, tables_dir, params), root, params,
                            set_aside=set_aside)
     return _row_counts(tables)
+
+
+def warehouse_reset_load(spark: SparkSession, tables_dir: str, root: str | None = None,
+                         params: L.LoadParams = L.LoadParams()) -> DataFrame:
+    """Empty every warehouse table (ids restart at 1), then load the feed from scratch."""
+    root = root or work_dir(spark, "warehouse")
+    reset_warehouse(spark, root)
+    return warehouse_initial_load(spark, tables_dir, root=root, params=params)
+
+
+def reset_warehouse(spark: SparkSession, root: str) -> str:
+    """Publish a snapshot in which every normalised table is empty."""
+    return snapshots.write_snapshot(spark, root, W.empty_warehouse(spark))
+
+
+def warehouse_load_restart(spark: SparkSession, tables_dir: str, root: str | None = None,
+                           params: L.LoadParams = L.LoadParams(), stop_after: int = 7) -> DataFrame:
+    """A load stopped part way, then started again; returns the published snapshot's counts.
+
+    The stopped run leaves an unpublished folder that readers never see; the
+    second run writes a fresh folder and publishes it.
+    """
+    root = root or work_dir(spark, "warehouse")
+    staged = staged_feed(spark, tables_dir)
+    seeds = _load_seeds(spark, tables_dir, params)
+    try:
+        W.run_load(spark, staged, seeds, root, params, set_aside=True, stop_after=stop_after)
+    except RuntimeError:
+        pass
+    if snapshots.current_snapshot(spark, root) is not None:
+        raise RuntimeError("a stopped load must not publish")
+    W.run_load(spark, staged, seeds, root, params, set_aside=True)
+    return _row_counts(snapshots.read_current(spark, root, S.WAREHOUSE_TABLES))
+
+
+# --- snapshots ------------------------------------------------------------------------
+
+def publish_snapshot(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the folder's eleven tables as one new snapshot and publish it; counts read back."""
+    root = root or work_dir(spark, "snapshots")
+    snapshots.write_snapshot(spark, root, read_snapshot_tables(spark, tables_dir))
+    return _row_counts(snapshots.read_current(spark, root, S.SNAPSHOT_TABLES))
+
+
+def reset_tables(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publish every given table emptied; report its row count and the next id it would give."""
+    root = root or work_dir(spark, "snapshots")
+    given = read_snapshot_tables(spark, tables_dir)
+    snapshots.write_snapshot(spark, root, {name: df.limit(0) for name, df in given.items()})
+    published = snapshots.read_current(spark, root, S.SNAPSHOT_TABLES)
+    rows = []
+    for name, df in published.items():
+        first = df.columns[0]
+        stats = df.agg(F.count(F.lit(1)), F.coalesce(F.max(first), F.lit(0)) + 1).first()
+        rows.append((name, stats[0], stats[1]))
+    return spark.createDataFrame(rows, "table_name string, row_count long, next_id long").orderBy("table_name")
+
+
+def report_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the ten reports on one snapshot, write each as a sorted table, return row counts."""
+    out_dir = out_dir or work_dir(spark, "reports")
+    tables = read_snapshot_tables(spark, tables_dir)
+    counts = []
+    for name, fn in reports.REPORTS.items():
+        fn(tables).write.mode("errorifexists").parquet(table_path(out_dir, name))
+        counts.append((name, read_table(spark, out_dir, name).count()))
+    return spark.createDataFrame(counts, "report_name string, row_count long")
+
+
+# --- merges -----------------------------------------------------------------------------
+
+def insert_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clients = read_snapshot_tables(spark, tables_dir, ["client_accounts"])["client_accounts"]
+    return G.new_sellers(clients, staged_feed(spark, tables_dir))
+
+
+def upsert_rows(spark: SparkSession, tables_dir: str, cutoff: str | None = None) -> DataFrame:
+    """Staging built from earlier deliveries, merged with the later ones (cutoff: default mid-feed)."""
+    feed = _feed(spark, tables_dir)
+    cutoff = cutoff if cutoff is not None else staging.middle_file(feed)
+    early, late = G.split_feed(feed, cutoff)
+    return G.merge_staging(staging.stage(early), late)
+
+
+def merge_change_summary(spark: SparkSession, tables_dir: str, cutoff: str | None = None) -> DataFrame:
+    feed = _feed(spark, tables_dir)
+    cutoff = cutoff if cutoff is not None else staging.middle_file(feed)
+    early, late = G.split_feed(feed, cutoff)
+    return G.change_summary(staging.stage(early), late)
+
+
+def upsert_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    homes = read_snapshot_tables(spark, tables_dir, ["homes"])["homes"]
+    return G.merge_homes(homes, staged_feed(spark, tables_dir))
+
+
+def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    homes = read_snapshot_tables(spark, tables_dir, ["homes"])["homes"]
+    return G.new_home_ids(homes, staged_feed(spark, tables_dir))
+
+
+def attach_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    homes = read_snapshot_tables(spark, tables_dir, ["homes"])["homes"]
+    return G.home_keys(homes, staged_feed(spark, tables_dir))
+
+
+# --- audits and deletes ----------------------------------------------------------------
+
+def check_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.check_columns(read_snapshot_tables(spark, tables_dir))
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.check_unique(read_snapshot_tables(spark, tables_dir))
+
+
+def check_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.check_references(read_snapshot_tables(spark, tables_dir))
+
+
+def warehouse_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.integrity_audit(read_snapshot_tables(spark, tables_dir))
+
+
+def reopened_listing_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_snapshot_tables(spark, tables_dir, ["listings", "deals"])
+    return A.reopened_listing_deals(t["listings"], t["deals"])
+
+
+def deal_ledger_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_snapshot_tables(spark, tables_dir, ["deals", "revenues", "expenses"])
+    return A.deal_ledger_gaps(t["deals"], t["revenues"], t["expenses"])
+
+
+def _publish_changed(spark: SparkSession, tables: dict[str, DataFrame],
+                     changed: dict[str, DataFrame], root: str) -> None:
+    snapshots.write_snapshot(spark, root, {**tables, **changed})
+
+
+def delete_restrict(spark: SparkSession, tables_dir: str, office_id: int = 1,
+                    root: str | None = None) -> DataFrame:
+    """Request to delete every agent of one office; refused whole when any agent is referenced."""
+    tables = read_snapshot_tables(spark, tables_dir)
+    requested = tables["agents"].filter(F.col("office_id") == office_id).select("agent_id")
+    report = A.agent_blockers(requested, tables)
+    if report.filter(F.size("blocking_tables") > 0).limit(1).count() == 0:
+        _, changed = A.delete_agents(requested, tables)
+        _publish_changed(spark, tables, changed, root or work_dir(spark, "deletes"))
+    return report
+
+
+def delete_cascade(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Delete cancelled deals and expired unreferenced listings with their dependants."""
+    tables = read_snapshot_tables(spark, tables_dir)
+    deleted, changed = A.cancelled_and_dead(tables)
+    _publish_changed(spark, tables, changed, root or work_dir(spark, "deletes"))
+    return deleted
+
+
+def delete_set_null(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Delete agents nothing references; drop their open houses; unassign their clients."""
+    tables = read_snapshot_tables(spark, tables_dir)
+    requested = A.unreferenced_agents(tables)
+    affected, changed = A.delete_agents(requested, tables)
+    _publish_changed(spark, tables, changed, root or work_dir(spark, "deletes"))
+    return affected
