@@ -18,6 +18,8 @@ from hearthline import schema as S
 from hearthline.plans import audit as A
 from hearthline.plans import load as L
 from hearthline.plans import merges as G
+from hearthline.plans import insights as X
+from hearthline.plans import pricing as P
 from hearthline.plans import reports, staging
 from hearthline.plans import warehouse as W
 from hearthline.sources import snapshots
@@ -433,3 +435,30 @@ def delete_set_null(spark: SparkSession, tables_dir: str, root: str | None = Non
     affected, changed = A.delete_agents(requested, tables)
     _publish_changed(spark, tables, changed, root or work_dir(spark, "deletes"))
     return affected
+
+
+# --- approximate summaries, identities and prices -------------------------------------
+
+def approx_buyer_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_snapshot_tables(spark, tables_dir, ["offices", "agents", "deals"])
+    return X.approx_buyer_reach(t["deals"], t["agents"], t["offices"])
+
+
+def approx_ppsf_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_snapshot_tables(spark, tables_dir, ["homes", "cities", "listings", "deals"])
+    return X.approx_ppsf_median(t["deals"], t["listings"], t["homes"], t["cities"])
+
+
+def client_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clients = read_snapshot_tables(spark, tables_dir, ["client_accounts"])["client_accounts"]
+    return X.client_identity_clusters(clients, _feed(spark, tables_dir))
+
+
+def closing_price_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                        seed: int = 42) -> DataFrame:
+    """Fit on closed sales (reporting held-out error), save the model, predict active listings."""
+    t = read_snapshot_tables(spark, tables_dir, ["deals", "listings", "homes"])
+    fitted = P.fit(P.training_rows(t["deals"], t["listings"], t["homes"]), seed=seed)
+    P.save(spark, fitted, model_dir or work_dir(spark, "closing_price_model"))
+    print(f"closing_price_model: held-out median absolute percentage error {fitted.holdout_mdape:.4f}")
+    return P.predict_active(fitted, t["listings"], t["homes"])
