@@ -20,6 +20,7 @@ Rules shared by all steps:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from decimal import Decimal
 
@@ -492,22 +493,21 @@ def resolved_rows(staged: DataFrame, seeds: Seeds, dims: dict[str, DataFrame]) -
 
 
 def build(staged: DataFrame, seeds: Seeds, params: LoadParams = LoadParams(),
-          materialize_rows: bool = True) -> NaturalLoad:
+          keep: Callable[[str, DataFrame], DataFrame] | None = None) -> NaturalLoad:
     """Plan every table of a load from staging rows and seeds.
 
-    The resolved rows (position, lookups, buyer) feed most fact tables, so
-    they are checkpointed once when ``materialize_rows`` is set.
+    The dimensions, the resolved rows (position, lookups) and the rows with
+    their buyers feed many tables; ``keep(name, df)`` materialises each once
+    (by default a checkpoint in the shared checkpoint folder; a load passes a
+    function that writes them beside its snapshot).
     """
-    dims = dimensions(staged, seeds, params)
-    resolved = resolved_rows(staged, seeds, dims)
-    if materialize_rows:
-        resolved = materialize(resolved)
+    keep = keep or (lambda name, df: materialize(df))
+    dims = {name: keep(name, df) for name, df in dimensions(staged, seeds, params).items()}
+    resolved = keep("resolved", resolved_rows(staged, seeds, dims))
     clean = resolved.filter(F.size("missing") == 0)
     rejected = resolved.filter(F.size("missing") > 0)
-    client_numbers = numbered_clients(dims["clients"])
-    rows = with_buyers(clean, client_numbers, params)
-    if materialize_rows:
-        rows = materialize(rows)
+    client_numbers = keep("client_numbers", numbered_clients(dims["clients"]))
+    rows = keep("rows", with_buyers(clean, client_numbers, params))
     props = properties(rows)
     terms = deal_terms(rows, params)
     return NaturalLoad(
