@@ -23,6 +23,7 @@ from hearthline.plans import pricing as P
 from hearthline.plans import reports, staging
 from hearthline.plans import warehouse as W
 from hearthline.sources import snapshots
+from hearthline.operators.ordinal import materialize
 from hearthline.session import work_dir
 from hearthline.sources.feed import read_feed_table
 from hearthline.sources.tables import read_snapshot_tables, read_table, table_path
@@ -133,14 +134,19 @@ def _load_seeds(spark: SparkSession, tables_dir: str, params: L.LoadParams) -> L
     return L.seeds_from_tables(t["cities"], t["homes"], t["expenses"], params)
 
 
+def _materialized_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging rows, checkpointed once: every load step reads them several times."""
+    return materialize(staged_feed(spark, tables_dir))
+
+
 def _dimensions(spark: SparkSession, tables_dir: str, params: L.LoadParams = L.LoadParams()):
-    staged = staged_feed(spark, tables_dir)
+    staged = _materialized_staging(spark, tables_dir)
     seeds = _load_seeds(spark, tables_dir, params)
     return staged, seeds, L.dimensions(staged, seeds, params)
 
 
 def _natural(spark: SparkSession, tables_dir: str, params: L.LoadParams = L.LoadParams()) -> L.NaturalLoad:
-    staged = staged_feed(spark, tables_dir)
+    staged = _materialized_staging(spark, tables_dir)
     return L.build(staged, _load_seeds(spark, tables_dir, params), params)
 
 
