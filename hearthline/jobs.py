@@ -24,7 +24,7 @@ from hearthline.plans import reports, staging
 from hearthline.plans import warehouse as W
 from hearthline.sources import snapshots
 from hearthline.operators.ordinal import materialize
-from hearthline.session import work_dir
+from hearthline.session import prepare_for_feed_plans, work_dir
 from hearthline.sources.feed import read_feed_table
 from hearthline.sources.tables import read_snapshot_tables, read_table, table_path
 
@@ -86,6 +86,7 @@ def state_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- feed staging ------------------------------------------------------------
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare_for_feed_plans(spark)
     return read_feed_table(spark, tables_dir)
 
 

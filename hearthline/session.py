@@ -21,9 +21,18 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    # Feed validation is one wide projection of many derived columns; inferring
+    # filter constraints across its aliases grows combinatorially in Catalyst
+    # (minutes and gigabytes of planning), while it prunes nothing here.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
+def prepare_for_feed_plans(spark: SparkSession) -> None:
+    """Session settings the feed-validation plans need (see ``DEFAULT_CONF``)."""
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
+
 def build_session(app_name: str = "hearthline", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the engine's default settings."""

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearthline import schema as S
 from hearthline.plans import staging
+from hearthline.session import prepare_for_feed_plans
 
 STAGING_LOG = "staging_log"
 QUARANTINE_LOG = "quarantine_log"
@@ -52,6 +53,7 @@ def start_feed_staging(spark: SparkSession, landing_dir: str, out_dir: str, chec
     With ``available_now`` the query consumes what has landed (in batches of
     ``files_per_trigger`` files) and stops; otherwise it keeps running.
     """
+    prepare_for_feed_plans(spark)
     stream = (spark.readStream.schema(feed_line_schema())
               .option("maxFilesPerTrigger", files_per_trigger)
               .parquet(landing_dir))
