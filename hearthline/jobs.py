@@ -278,6 +278,24 @@ def warehouse_initial_load(spark: SparkSession, tables_dir: str, root: str | Non
     return _row_counts(tables)
 
 
+def warehouse_incremental_load(spark: SparkSession, tables_dir: str, root: str | None = None,
+                               params: L.LoadParams = L.LoadParams(),
+                               cutoff: str | None = None) -> DataFrame:
+    """Load the files delivered before ``cutoff``, then merge the later ones in without a reset.
+
+    The default cutoff is the middle delivered file. Returns the published
+    snapshot's row counts.
+    """
+    root = root or work_dir(spark, "warehouse")
+    feed = _feed(spark, tables_dir)
+    cutoff = cutoff if cutoff is not None else staging.middle_file(feed)
+    early, late = G.split_feed(feed, cutoff)
+    seeds = _load_seeds(spark, tables_dir, params)
+    W.incremental_load(spark, root, early, seeds, params)
+    W.incremental_load(spark, root, late, seeds, params)
+    return _row_counts(snapshots.read_current(spark, root, S.WAREHOUSE_TABLES))
+
+
 def warehouse_reset_load(spark: SparkSession, tables_dir: str, root: str | None = None,
                          params: L.LoadParams = L.LoadParams()) -> DataFrame:
     """Empty every warehouse table (ids restart at 1), then load the feed from scratch."""
