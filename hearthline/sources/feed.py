@@ -18,7 +18,21 @@ from hearthline.sources.tables import read_table
 
 def read_feed_table(spark: SparkSession, root: str, name: str = "listing_feed") -> DataFrame:
     """Feed lines already landed as a table with ``source_file`` and ``line_no``."""
-    return read_table(spark, root, name)
+    return spread_lines(read_table(spark, root, name))
+
+
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread feed lines over the cluster when the scan yields fewer splits than cores.
+
+    A feed landed as a few large unsplittable files (one row group each) would
+    otherwise be validated by a handful of tasks. Hash-partitioning on the
+    line key is deterministic, so a lost partition is rebuilt identically;
+    inputs that already split widely are left as they are.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores * 2, "source_file", "line_no")
 
 
 def read_feed_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
