@@ -363,6 +363,20 @@ def report_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return spark.createDataFrame(counts, "report_name string, row_count long")
 
 
+def warehouse_report_suite(spark: SparkSession, tables_dir: str, root: str | None = None,
+                           params: L.LoadParams = L.LoadParams()) -> DataFrame:
+    """Load the folder's feed into a new warehouse, then run the ten reports on what it published."""
+    root = root or work_dir(spark, "warehouse")
+    warehouse_initial_load(spark, tables_dir, root=root, params=params)
+    view = W.report_view(snapshots.read_current(spark, root, S.WAREHOUSE_TABLES))
+    out_dir = f"{root}/reports-{snapshots.current_snapshot(spark, root)}"
+    counts = []
+    for name, fn in reports.REPORTS.items():
+        fn(view).write.mode("errorifexists").parquet(table_path(out_dir, name))
+        counts.append((name, read_table(spark, out_dir, name).count()))
+    return spark.createDataFrame(counts, "report_name string, row_count long")
+
+
 # --- merges -----------------------------------------------------------------------------
 
 def insert_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
