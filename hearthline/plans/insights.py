@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.cleanse import digits_only
+from hearthline.functions.cleanse import digits_only, strip_all
 from hearthline.operators.ordinal import materialize
 
 CLOSED = "Closed"
@@ -69,7 +69,7 @@ def identity_edges(clients: DataFrame, feed: DataFrame) -> tuple[DataFrame, Data
     and a phone never collide.
     """
     def email_node(c: str):
-        e = F.lower(F.trim(F.col(c)))
+        e = F.lower(strip_all(c))
         return F.when(F.coalesce(e, F.lit("")) != "", F.concat(F.lit("e:"), e))
 
     def phone_node(c: str):

@@ -62,7 +62,7 @@ def pipeline() -> Pipeline:
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_oh" for c in CATEGORICAL],
                                 outputCol="features", handleInvalid="keep")
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.001,
-                             elasticNetParam=0.0, solver="normal")
+                             elasticNetParam=0.0, solver="auto")
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
