@@ -1,4 +1,4 @@
-"""Approximate summaries, client identity resolution and a closing-price model.
+"""Approximate summaries and client identity resolution.
 
 * :func:`approx_buyer_reach` - HyperLogLog++ distinct buyers per office
   (``approx_count_distinct``, relative standard deviation 1%), one partial
@@ -6,11 +6,10 @@
 * :func:`approx_ppsf_median` - a per-group quantile sketch
   (``percentile_approx``) with rank error far below 1% of the group;
 * :func:`client_identity_clusters` - connected components of the graph of
-  emails and phone numbers, by iterated min-label propagation (each round is
-  two joins and an aggregate; rounds stop when no label changes), with the
-  lineage cut by checkpoints in the shared checkpoint folder;
-* :func:`closing_price_model` - a gradient-boosted tree model of the closing
-  price per square foot, trained and scored as Spark ML pipelines.
+  emails and phone numbers, by iterated min-label propagation with pointer
+  jumping (each round is a few joins and an aggregate; rounds stop when no
+  label changes), with the lineage cut by checkpoints in the shared
+  checkpoint folder.
 """
 
 from __future__ import annotations
@@ -83,11 +82,14 @@ def identity_edges(clients: DataFrame, feed: DataFrame) -> tuple[DataFrame, Data
     return edges, accounts
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(node, label): the smallest node of each connected component.
 
     Min-label propagation over the undirected edge list: every round each node
-    takes the smallest label among itself and its neighbours. Each round is
+    takes the smallest label among itself and its neighbours, then the label
+    of its label (pointer jumping), which halves label chains so long paths
+    converge in a logarithmic number of rounds. Rounds run until no label
+    changes (``max_rounds`` only bounds them when given). Each round is
     materialised in the shared checkpoint folder so lineage stays short and a
     lost executor only repeats one round.
     """
@@ -96,13 +98,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     both = materialize(both)
     labels = materialize(both.select(F.col("src").alias("node")).distinct()
                          .withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    rounds = 0
+    while max_rounds is None or rounds < max_rounds:
+        rounds += 1
         offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offers, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce("offer", "label") < F.col("label")).alias("changed")))
-        updated = materialize(updated)
+        hooked = (labels.join(offers, "node", "left")
+                  .select("node", F.col("label").alias("old"),
+                          F.least("label", F.coalesce("offer", "label")).alias("label")))
+        parents = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        jumped = (hooked.join(parents, "label", "left")
+                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"))
+        updated = materialize(jumped.withColumn("changed", F.col("label") < F.col("old")).drop("old"))
         if updated.filter("changed").limit(1).count() == 0:
             return updated.select("node", "label")
         labels = updated.select("node", "label")

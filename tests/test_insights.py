@@ -93,3 +93,13 @@ def test_price_model_holdout_error_and_determinism(spark, sf001):
     active = (t["listings"].filter("status = 'Active' AND service_type IN ('Sell', 'Buy')")
               .join(t["homes"].select("property_id"), "property_id").count())
     assert first.count() == active
+
+
+def test_components_converge_on_a_long_chain(spark):
+    from hearthline.plans.insights import connected_components
+    # a path n0 - n1 - ... - n299 plus a separate pair; node names sort as numbers
+    edges = [(f"n{i:04d}", f"n{i + 1:04d}") for i in range(299)] + [("x1", "x2")]
+    labels = {r.node: r.label for r in connected_components(
+        spark.createDataFrame(edges, "a string, b string")).collect()}
+    assert {labels[f"n{i:04d}"] for i in range(300)} == {"n0000"}
+    assert labels["x1"] == labels["x2"] == "x1"
