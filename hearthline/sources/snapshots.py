@@ -20,7 +20,6 @@ import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthline.sources.tables import read_table, table_path
 
@@ -90,11 +89,3 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     counts = [(name, df.count()) for name, df in tables.items()]
     return spark.createDataFrame(counts, "table_name string, row_count long").orderBy("table_name")
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0)
-
-
-def count_column(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count"))

@@ -31,8 +31,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hearthline import schema as S
 
-EVENT_SCHEMA = ("transaction_id long, kind string, seq string, office_name string, "
-                "tx_month string, is_closed boolean, revenue_id long, amount decimal(12,2)")
 DELTA_SCHEMA = "office_name string, tx_month string, delta decimal(22,2), deals_delta long"
 STATE_SCHEMA = ("deal_seq string, office_name string, tx_month string, is_closed boolean, "
                 "revenue_ids array<long>, amounts array<decimal(12,2)>")

@@ -15,7 +15,6 @@ import pytest
 
 from hearthline import jobs
 
-LOOKUP_NAMES = ["agent", "neighborhood", "property_type", "seller", "service", "zip_code"]
 RATES = {"Sell": Decimal("5.00"), "Buy": Decimal("2.50"), "Lease": Decimal("15.00")}
 
 
