@@ -514,7 +514,9 @@ def build(staged: DataFrame, seeds: Seeds, params: LoadParams = LoadParams(),
         seeds=seeds, staged=staged, resolved=resolved, rows=rows, rejected=rejected,
         client_numbers=client_numbers, properties=props, features=features(props, params),
         school_links=school_links(props, dims["schools"], params), listings=listings(rows),
-        appointments=appointments(rows, params), open_houses=open_houses(rows, params),
-        attendees=attendees(rows, client_numbers, params), transactions=transactions(terms),
+        appointments=keep("appointments", appointments(rows, params)),
+        open_houses=open_houses(rows, params),
+        attendees=keep("attendees", attendees(rows, client_numbers, params)),
+        transactions=transactions(terms),
         participants=participants(rows, params), revenues=revenues(terms),
         expenses=expenses(terms, params), **dims)
