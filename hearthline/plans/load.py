@@ -492,6 +492,11 @@ def resolved_rows(staged: DataFrame, seeds: Seeds, dims: dict[str, DataFrame]) -
                         dims["agents"], dims["clients"])
 
 
+# Dimensions read by key resolution, id assignment and the table writes alike;
+# the others (schools from parameters, assignments) are cheap and read twice.
+REUSED_DIMENSIONS = {"zip_codes", "neighborhoods", "offices", "agents", "clients"}
+
+
 def build(staged: DataFrame, seeds: Seeds, params: LoadParams = LoadParams(),
           keep: Callable[[str, DataFrame], DataFrame] | None = None) -> NaturalLoad:
     """Plan every table of a load from staging rows and seeds.
@@ -502,7 +507,8 @@ def build(staged: DataFrame, seeds: Seeds, params: LoadParams = LoadParams(),
     function that writes them beside its snapshot).
     """
     keep = keep or (lambda name, df: materialize(df))
-    dims = {name: keep(name, df) for name, df in dimensions(staged, seeds, params).items()}
+    dims = {name: keep(name, df) if name in REUSED_DIMENSIONS else df
+            for name, df in dimensions(staged, seeds, params).items()}
     resolved = keep("resolved", resolved_rows(staged, seeds, dims))
     clean = resolved.filter(F.size("missing") == 0)
     rejected = resolved.filter(F.size("missing") > 0)
