@@ -187,3 +187,25 @@ def test_open_houses_and_attendees(spark, odd, model):
     assert got == {k + v for k, v in houses.items()}
     got = {(a, z, d, c) for a, z, d, c, _, _ in rows_of(jobs.load_attendees(spark, odd))}
     assert got == attendees
+
+
+def test_schools_link_by_zip_or_fallback(spark, odd, model):
+    from hearthline.plans import load as L
+    zips = sorted(model.zips)
+    # made-up seed schools: one at a loaded ZIP (the fallback), one at a ZIP no row has
+    params = L.LoadParams(
+        seed_schools=(("Hill Academy", "North District", "High", 9.5, zips[0]),
+                      ("Nowhere Prep", "North District", "Middle", 7.0, "00000-none")),
+        school_zip_map={zips[1]: "Hill Academy", zips[2]: "Nowhere Prep"})
+    staged = jobs.staged_feed(spark, odd)
+    cities = spark.read.parquet(f"{odd}/cities.parquet")
+    homes = spark.read.parquet(f"{odd}/homes.parquet")
+    expenses = spark.read.parquet(f"{odd}/expenses.parquet")
+    nat = L.build(staged, L.seeds_from_tables(cities, homes, expenses, params), params)
+    loaded = {r.school_name for r in nat.schools.collect()}
+    assert loaded == {"Hill Academy"}
+    links = {(r.address, r.zip_code): r.school_name for r in nat.school_links.collect()}
+    props = {(r.address, r.zip_code) for r in nat.properties.collect()}
+    # a ZIP mapped to an unloaded school gets no link; every other property links to Hill Academy
+    want = {p: "Hill Academy" for p in props if p[1] != zips[2]}
+    assert links == want
