@@ -9,6 +9,7 @@ sequences with room, always towards the fuller one, until sequences fall empty.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -24,29 +25,62 @@ from hearthline.llm.storage import text_bytes, written
 CAPACITY = 4096
 END_OF_TEXT = 1
 GROUP_PIECES = 16_384
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 20
 TEXT_STEP = 1 << 20
 
 
 class WordIds(dict):
     """Token ids of white-space separated words, as little-endian 32-bit bytes.
 
-    The tokenizer drops white space before it splits, so a text's ids are those
-    of its words in order. Each word is encoded once and kept while there is room.
+    The tokenizer drops white space, lowers case and splits letters from other
+    characters before it looks for tokens, so a text's ids are those of its
+    words in order. Each word is encoded once and kept while there is room.
     """
 
     def __init__(self, tokenizer: str) -> None:
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
-        self.encode = Tokenizer.from_str(tokenizer).encode_batch_fast
+        definition = Tokenizer.from_str(tokenizer)
+        self.encode = definition.encode_batch_fast
+        vocabulary = definition.get_vocab(with_added_tokens=True)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def learn(self, words: set[bytes]) -> None:
+        """Encode the words that are new."""
         if len(self) > CACHED_WORDS:
             self.clear()
-        new = list(words.difference(self))
-        for word, found in zip(new, self.encode([w.decode("utf-8", "replace") for w in new], add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+        letters, others, joined = set(), set(), []
+        for word in words.difference(self):
+            text = word.decode("utf-8", "replace")
+            stem = text.rstrip(string.punctuation)
+            if stem.isalpha():
+                letters.add(stem)
+                if stem != text:
+                    others.add(text[len(stem):])
+                    joined.append((word, stem.encode(), text[len(stem):].encode()))
+            else:
+                others.add(text)
+        self._learn_letters([w for w in letters if w.encode() not in self])
+        self._learn_each([w for w in others if w.encode() not in self])
+        for word, stem, tail in joined:
+            self[word] = self[stem] + self[tail]
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters as one text; each ends at a token that ends a word."""
+        ids = np.array(self.encode([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+        if len(ends) != len(words):  # lower case can turn one letter into more than letters
+            return self._learn_each(words)
+        flat, start = ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist(), strict=True):
+            self[word.encode()] = flat[start:end]
+            start = end
+
+    def _learn_each(self, words: list[str]) -> None:
+        for word, found in zip(words, self.encode(words, add_special_tokens=False), strict=True):
+            self[word.encode()] = np.array(found.ids, "<u4").tobytes()
 
     def ids(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text."""
@@ -55,7 +89,8 @@ class WordIds(dict):
             size, end = 0, at
             while end < len(texts) and (end == at or size + len(texts[end]) <= TEXT_STEP):
                 size, end = size + len(texts[end]), end + 1
-            split = [t.split() for t in texts[at:end]]
+            # "<|" may begin a special token, which is known by its case.
+            split = [(t if b"<|" in t else t.lower()).split() for t in texts[at:end]]
             self.learn(set().union(*split))
             for words in split:
                 yield b"".join(map(self.__getitem__, words))
