@@ -4,8 +4,9 @@ A line is cut into one segment more than the edits allowed, so a line within
 that many edits holds at least one of its segments unchanged, at nearly the
 same place. Lines therefore meet by the hashes of a few substrings that depend
 on both lengths. Substrings that only one line has are dropped right after a
-map-side aggregate; the pairs left over are checked by a banded bit-parallel
-edit distance. All of it is built from SQL functions.
+map-side aggregate. Pairs whose letters differ too much never leave the join,
+and the others are checked by a banded bit-parallel edit distance. All of it is
+built from SQL functions.
 """
 
 from __future__ import annotations
@@ -38,34 +39,34 @@ def _substring_key(line: Column, shorter: Column, edits: int, number: int, shift
     return F.xxhash64(shorter, F.lit(number), F.substring(line, (start + shift).cast("int"), size.cast("int")))
 
 
-def segment_keys(line: Column, length: Column, most: int = MOST_EDITS) -> Column:
-    """Keys of a line's own segments, under which it can be found."""
-    keys = F.array().cast("array<long>")
-    for edits in range(1, most + 1):
-        own = F.array(*[_substring_key(line, length, edits, i, 0) for i in range(edits + 1)])
-        keys = F.when(edits_allowed(length, most) == edits, own).otherwise(keys)
-    return keys
-
-
-def probe_keys(line: Column, length: Column, most: int = MOST_EDITS) -> Column:
-    """Keys of the substrings at which a line may hold a segment of a line that is not longer.
+def substring_keys(line: Column, length: Column, most: int = MOST_EDITS) -> Column:
+    """Keys (key, own) of the substrings at which a line may hold a segment of a line that is not longer.
 
     Before segment i at most i edits have moved it, and after it at most the
-    others; starts that fit only one of the two can't be the first match.
+    others; starts that fit only one of the two can't be the first match. The
+    line's own segments, under which longer lines find it, are among them.
     """
+    none = F.array().cast("array<struct<key:long,own:boolean>>")
     parts = []
     for longer_by in range(most + 1):
         shorter = length - longer_by
-        keys = F.array().cast("array<long>")
+        keys = none
         for edits in range(max(1, longer_by), most + 1):
             shifts = [(i, s) for i in range(edits + 1) for s in range(-most, most + 1)
                       if abs(s) <= i and abs(s - longer_by) <= edits - i]
-            found = F.array(*[_substring_key(line, shorter, edits, i, s) for i, s in shifts])
+            found = F.array(*[F.struct(_substring_key(line, shorter, edits, i, s).alias("key"), F.lit(longer_by == s == 0).alias("own"))
+                              for i, s in shifts])
             keys = F.when(edits_allowed(shorter, most) == edits, found).otherwise(keys)
         parts.append(keys)
     return F.concat(*parts)
 
 
+def letter_parity(line: Column) -> Column:
+    """64 bits: whether the characters of each of 64 kinds are odd in number. An edit changes two bits at most."""
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(
+        F.when(c == "", F.lit(0).cast("long")).otherwise(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c) % 64))))
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
@@ -107,8 +108,11 @@ def edit_distance(longer: Column, shorter: Column, most: int = MOST_EDITS) -> Co
         return _let(equal, lambda e: _let(
             (e.bitwiseAND(up) + up).bitwiseAND(full).bitwiseXOR(up).bitwiseOR(e).bitwiseOR(down), moves))
 
+    # The distance can fall by ``most`` on the last row, and no further.
+    lost = 2 * most
     start = F.struct(F.lit(full - (1 << (width - most - 1)) + 1).alias("up"), F.lit(0).alias("down"), F.lit(most).alias("distance"))
-    return F.aggregate(F.sequence(F.lit(0), F.size(shorter) - 1), start, column, lambda s: s["distance"])
+    return F.aggregate(F.sequence(F.lit(0), F.size(shorter) - 1), start,
+                       lambda state, at: F.when(state["distance"] > lost, state).otherwise(column(state, at)), lambda s: s["distance"])
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -121,20 +125,19 @@ def document_lines(docs: DataFrame) -> DataFrame:
 def similar_lines(docs: DataFrame, most: int = MOST_EDITS) -> DataFrame:
     """(a, b): keys of different lines within the edits allowed for the shorter one."""
     lines = document_lines(docs).filter(F.col("length") >= EDIT_CHARS)
-    line, length = F.col("line"), F.col("length")
-    probes = lines.select("line_key", F.explode(probe_keys(line, length, most)).alias("key"))
-    # A line's own segments are among its probes, so a shared key shows here.
-    shared = written(probes.groupBy("key").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b"))
+    found = written(lines.select("line_key", F.explode(substring_keys(F.col("line"), F.col("length"), most)).alias("found"))
+                    .select("found.*", "line_key"), "substrings")
+    shared = written(found.groupBy("key").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b"))
                      .filter("a != b").select("key"), "shared-substrings")
-    both = lines.select("line_key", F.explode(F.concat(
-        F.transform(probe_keys(line, length, most), lambda k: F.struct(k.alias("key"), F.lit(False).alias("own"))),
-        F.transform(segment_keys(line, length, most), lambda k: F.struct(k.alias("key"), F.lit(True).alias("own"))))).alias("found"))
-    met = written(both.select("line_key", "found.*").join(shared, "key", "left_semi").distinct(), "substrings")
-    pairs = written(met.filter("own").select("key", F.col("line_key").alias("a"))
-                    .join(met.filter("NOT own").select("key", F.col("line_key").alias("b")), "key").filter("a != b")
+    met = written(found.join(shared, "key", "left_semi").distinct(), "shared-places")
+    texts = written(lines.join(met.select("line_key").distinct(), "line_key", "left_semi")
+                    .groupBy("line_key").agg(F.min("line").alias("line")).withColumn("parity", letter_parity(F.col("line"))), "line-texts")
+    known = met.join(texts.select("line_key", "parity"), "line_key")
+    own = known.filter("own").select("key", F.col("line_key").alias("a"), F.col("parity").alias("parity_a"))
+    other = known.select(F.col("key").alias("key_b"), F.col("line_key").alias("b"), F.col("parity").alias("parity_b"))
+    alike = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 2 * most
+    pairs = written(own.join(other, (F.col("key") == F.col("key_b")) & (F.col("a") != F.col("b")) & alike)
                     .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    named = written(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct(), "paired-lines")
-    texts = written(lines.join(named, "line_key", "left_semi").groupBy("line_key").agg(F.min("line").alias("line")), "line-texts")
     side = lambda name: texts.select(F.col("line_key").alias(name), F.split("line", "").alias(f"line_{name}"))
     size_a, size_b = F.size("line_a"), F.size("line_b")
     ordered = (pairs.join(side("a"), "a").join(side("b"), "b")
