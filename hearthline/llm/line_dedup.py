@@ -177,7 +177,8 @@ def repeated_lines(docs: DataFrame, most: int = MOST_EDITS) -> DataFrame:
 
 def without_repeated_lines(docs: DataFrame, most: int = MOST_EDITS) -> DataFrame:
     """``docs`` with the repeated lines taken out of each text; rows without any are unchanged."""
-    again = repeated_lines(docs, most).filter(F.size("repeated") > 0).select(F.col("doc_id").alias("of"), "repeated")
-    lines = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("repeated", i))
-    text = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    return docs.join(again, F.col("doc_id").eqNullSafe(F.col("of")), "left").withColumn("text", text).select(*docs.columns)
+    again = repeated_lines(docs, most).filter(F.size("repeated") > 0).select(
+        F.col("doc_id").alias("_repeated_in"), F.col("repeated").alias("_repeated_lines"))
+    lines = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_repeated_lines", i))
+    text = F.when(F.col("_repeated_lines").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
+    return docs.join(again, F.col("doc_id").eqNullSafe(F.col("_repeated_in")), "left").withColumn("text", text).select(*docs.columns)

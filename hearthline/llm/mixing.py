@@ -165,11 +165,11 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: i
     copies = (parts.withColumn("copy", F.explode(F.expr("sequence(1L, times)"))).groupBy(*key, "copy")
               .agg(F.array_sort(F.collect_list(F.struct("first", "words"))).alias("taken_parts"), F.sum("words").alias("taken_words")))
     plan = (placed.dropDuplicates(["doc_id", "text_key"]).join(copies, key)
-            .select(F.col("doc_id").alias("taken_id"), "text_key", (F.col("taken_words") == F.col("size")).alias("whole"), "taken_parts"))
+            .select(F.col("doc_id").alias("_mix_id"), F.col("text_key").alias("_mix_text"), (F.col("taken_words") == F.col("size")).alias("_mix_whole"), F.col("taken_parts").alias("_mix_parts")))
     words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), SPACES)
-    text = F.when(F.col("whole"), F.col("text")).otherwise(F.array_join(F.flatten(F.transform(
-        "taken_parts", lambda p: F.slice(words, p["first"].cast("int") + 1, p["words"].cast("int")))), " "))
-    same = docs["doc_id"].eqNullSafe(F.col("taken_id")) & (F.xxhash64(docs["text"]) == F.col("text_key"))
+    text = F.when(F.col("_mix_whole"), F.col("text")).otherwise(F.array_join(F.flatten(F.transform(
+        "_mix_parts", lambda p: F.slice(words, p["first"].cast("int") + 1, p["words"].cast("int")))), " "))
+    same = docs["doc_id"].eqNullSafe(F.col("_mix_id")) & (F.xxhash64(docs["text"]) == F.col("_mix_text"))
     mixed = docs.join(plan, same).withColumn("text", text)
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

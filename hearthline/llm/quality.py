@@ -23,6 +23,7 @@ BYTE_GROUPS = (
     b" \t", b"\r\n", b".", b",", b";:", b"!", b"?", b"'\"`", b"()[]{}<>", b"#$%&*@^~", b"|",
     b"-_=+/\\", bytes(range(128, 256)),
 )
+REST = 7
 STEP = 1 << 20
 SAMPLE_ROWS = 20_000
 ACCEPT = 0.3
@@ -38,7 +39,7 @@ def _group_matrix() -> np.ndarray:
 def text_statistics(texts: list[bytes]) -> np.ndarray:
     """One row of statistics per text: byte shares, lengths, and repetition of words and lines."""
     counts = np.zeros((len(texts), 256))
-    rest = np.zeros((len(texts), 7))
+    rest = np.zeros((len(texts), REST))
     for i, text in enumerate(texts):
         raw = np.frombuffer(text, np.uint8)
         for start in range(0, len(raw), STEP):
@@ -80,14 +81,14 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, sample_rows: int = SAM
             .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
             .select("features", "quality").toArrow())
     values = rows.column("features").combine_chunks()
-    features = values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
+    features = values.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(BYTE_GROUPS) + REST)
     return boosting.fit(features, rows.column("quality").to_numpy().astype(float))
 
 
 def score_statistics(statistics: DataFrame, forest: boosting.Forest) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            rows = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, len(BYTE_GROUPS) + REST)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(forest.scores(rows))], ["doc_id", "score"])
 
     return statistics.select("doc_id", "features").mapInArrow(run, "doc_id long, score double")
