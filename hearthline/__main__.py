@@ -1,4 +1,4 @@
-"""Command line: ``python -m hearthline JOB TABLE_FOLDER [--rows N] [--out FOLDER]``.
+"""Command line: ``python -m hearthline JOB TABLE_FOLDER [--rows N] [--out FOLDER] [--warehouse FOLDER] [--csv FILE...]``.
 
 Runs one job of :mod:`hearthline.jobs` over a folder of ``<table>.parquet``
 datasets and prints (or writes) its result.
@@ -26,9 +26,14 @@ def main() -> None:
     parser.add_argument("tables_dir")
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
     parser.add_argument("--out", help="write the result as Parquet to this folder instead")
+    parser.add_argument("--warehouse", dest="root", help="existing or new warehouse folder, for jobs that write one")
+    parser.add_argument("--csv", dest="files", nargs="+", help="delivered feed files, for warehouse_delivery")
     args = parser.parse_args()
+    given = {name: value for name in ("root", "files") if (value := getattr(args, name))}
+    if unknown := given.keys() - inspect.signature(known[args.job]).parameters:
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     spark = build_session(f"hearthline-{args.job}")
-    result = known[args.job](spark, args.tables_dir)
+    result = known[args.job](spark, args.tables_dir, **given)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -59,6 +59,18 @@ def is_number_text(c: Column) -> Column:
     return F.coalesce(c.rlike(_NUMBER), F.lit(False))
 
 
+def _decimal(text: Column, type_name: str) -> Column:
+    """Number text as a decimal; NULL when it does not fit.
+
+    A number whose exponent outweighs its digits is 0 at any scale used here.
+    It is recognised from its text, because casting it can exhaust memory.
+    """
+    power = F.regexp_extract(text, "[eE]-0*([0-9]+)$", 1)
+    tiny = (F.length(power) > 9) | (power.try_cast("long") > F.length(text) + 38)
+    # The cast sees a plain zero in place of such text, even if evaluated early.
+    return F.when(F.coalesce(tiny, F.lit(False)), F.lit("0")).otherwise(text).try_cast(type_name)
+
+
 def clean_price(c: Column | str) -> Column:
     """Exact amount of a formatted price, rounded half away from zero to cents.
 
@@ -68,7 +80,7 @@ def clean_price(c: Column | str) -> Column:
     ``decimal(38,2)`` gives NULL, which validation also rejects.
     """
     text = price_text(c)
-    return (F.when(is_number_text(text), text.try_cast("decimal(38,2)"))
+    return (F.when(is_number_text(text), _decimal(text, "decimal(38,2)"))
             .otherwise(F.lit(0).cast("decimal(38,2)")))
 
 
@@ -91,12 +103,12 @@ def parse_integer(c: Column | str, type_name: str) -> Column:
 def decimal_text_ok(c: Column | str, precision: int, scale: int) -> Column:
     """A finite number that fits ``decimal(precision, scale)`` after rounding."""
     text = strip_all(c)
-    return is_number_text(text) & text.try_cast(f"decimal({precision},{scale})").isNotNull()
+    return is_number_text(text) & _decimal(text, f"decimal({precision},{scale})").isNotNull()
 
 
 def parse_decimal(c: Column | str, precision: int, scale: int) -> Column:
     text = strip_all(c)
-    return F.when(is_number_text(text), text.try_cast(f"decimal({precision},{scale})"))
+    return F.when(is_number_text(text), _decimal(text, f"decimal({precision},{scale})"))
 
 
 def iso_date_ok(c: Column | str) -> Column:

@@ -23,9 +23,8 @@ from hearthline.plans import pricing as P
 from hearthline.plans import reports, staging
 from hearthline.plans import warehouse as W
 from hearthline.sources import snapshots
-from hearthline.operators.ordinal import materialize
 from hearthline.session import prepare_for_feed_plans, work_dir
-from hearthline.sources.feed import read_feed_table
+from hearthline.sources.feed import read_feed_csv, read_feed_table
 from hearthline.sources.tables import read_snapshot_tables, read_table, table_path
 
 
@@ -96,12 +95,14 @@ def staged_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate and stage the whole feed; write staging and quarantine; return staging."""
+    """Validate and stage the whole feed; publish staging and quarantine together; return staging.
+
+    A run over the same files into the same folder publishes equal tables again.
+    """
     out_dir = out_dir or work_dir(spark, "feed_ingest")
     feed = _feed(spark, tables_dir)
-    staging.stage(feed).write.mode("errorifexists").parquet(table_path(out_dir, "staging_raw_data"))
-    staging.quarantine(feed).write.mode("errorifexists").parquet(table_path(out_dir, "feed_quarantine"))
-    return read_table(spark, out_dir, "staging_raw_data")
+    snapshots.write_snapshot(spark, out_dir, {"staging_raw_data": staging.stage(feed), "feed_quarantine": staging.quarantine(feed)})
+    return snapshots.read_current(spark, out_dir, ["staging_raw_data"])["staging_raw_data"]
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,67 +131,57 @@ def agent_office_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- the warehouse load, step by step ----------------------------------------------
 
-def _load_seeds(spark: SparkSession, tables_dir: str, params: L.LoadParams) -> L.Seeds:
+def load_seeds(spark: SparkSession, tables_dir: str, params: L.LoadParams) -> L.Seeds:
     t = read_snapshot_tables(spark, tables_dir, ["cities", "homes", "expenses"])
     return L.seeds_from_tables(t["cities"], t["homes"], t["expenses"], params)
 
 
-def _materialized_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staging rows, checkpointed once: every load step reads them several times."""
-    return materialize(staged_feed(spark, tables_dir))
-
-
-def _dimensions(spark: SparkSession, tables_dir: str, params: L.LoadParams = L.LoadParams()):
-    staged = _materialized_staging(spark, tables_dir)
-    seeds = _load_seeds(spark, tables_dir, params)
-    return staged, seeds, L.dimensions(staged, seeds, params)
-
-
 def _natural(spark: SparkSession, tables_dir: str, params: L.LoadParams = L.LoadParams()) -> L.NaturalLoad:
-    staged = _materialized_staging(spark, tables_dir)
-    return L.build(staged, _load_seeds(spark, tables_dir, params), params)
+    """The load's tables by natural keys; staging is written once, because each of them reads it several times."""
+    folder = work_dir(spark, "staging")
+    staged_feed(spark, tables_dir).write.parquet(table_path(folder, "staging_raw_data"))
+    return L.build(read_table(spark, folder, "staging_raw_data"), load_seeds(spark, tables_dir, params), params)
 
 
 def seed_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.seed_dimensions(_load_seeds(spark, tables_dir, L.LoadParams()))
+    return L.seed_dimensions(load_seeds(spark, tables_dir, L.LoadParams()))
 
 
 def load_zip_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _dimensions(spark, tables_dir)[2]["zip_codes"].select("zip_code", "city_name")
+    return _natural(spark, tables_dir).zip_codes.select("zip_code", "city_name")
 
 
 def load_neighborhoods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _dimensions(spark, tables_dir)[2]["neighborhoods"].select("neighborhood_name", "city_name")
+    return _natural(spark, tables_dir).neighborhoods.select("neighborhood_name", "city_name")
 
 
 def load_offices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _dimensions(spark, tables_dir)[2]["offices"].select(
+    return _natural(spark, tables_dir).offices.select(
         "office_name", "city_name", "zip_code", "email")
 
 
 def load_schools(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _dimensions(spark, tables_dir)[2]["schools"].select(
+    return _natural(spark, tables_dir).schools.select(
         "school_name", "zip_code", "school_level", "rating")
 
 
 def load_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _dimensions(spark, tables_dir)[2]["agents"].select(
+    return _natural(spark, tables_dir).agents.select(
         "email", "first_name", "last_name", "phone", "office_name")
 
 
 def load_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _dimensions(spark, tables_dir)[2]["clients"].select(
+    return _natural(spark, tables_dir).clients.select(
         "email", "first_name", "last_name", "phone", "client_type", "assigned_agent_email")
 
 
 def load_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _dimensions(spark, tables_dir)[2]["assignments"].select(
+    return _natural(spark, tables_dir).assignments.select(
         "client_email", "agent_email", "service_name", "status")
 
 
 def resolve_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    staged, seeds, dims = _dimensions(spark, tables_dir)
-    return L.resolved_rows(staged, seeds, dims).select("raw_id", "idx", "missing", "commission_pct")
+    return _natural(spark, tables_dir).resolved.select("raw_id", "idx", "missing", "commission_pct")
 
 
 def assign_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,7 +264,7 @@ def warehouse_initial_load(spark: SparkSession, tables_dir: str, root: str | Non
     """
     root = root or work_dir(spark, "warehouse")
     staged = staged_feed(spark, tables_dir)
-    _, tables = W.run_load(spark, staged, _load_seeds(spark, tables_dir, params), root, params,
+    _, tables = W.run_load(spark, staged, load_seeds(spark, tables_dir, params), root, params,
                            set_aside=set_aside)
     return _row_counts(tables)
 
@@ -290,45 +281,40 @@ def warehouse_incremental_load(spark: SparkSession, tables_dir: str, root: str |
     feed = _feed(spark, tables_dir)
     cutoff = cutoff if cutoff is not None else staging.middle_file(feed)
     early, late = G.split_feed(feed, cutoff)
-    seeds = _load_seeds(spark, tables_dir, params)
+    seeds = load_seeds(spark, tables_dir, params)
     W.incremental_load(spark, root, early, seeds, params)
     W.incremental_load(spark, root, late, seeds, params)
     return _row_counts(snapshots.read_current(spark, root, S.WAREHOUSE_TABLES))
 
 
+def warehouse_delivery(spark: SparkSession, tables_dir: str, files: list[str] | None = None, root: str | None = None,
+                       params: L.LoadParams = L.LoadParams()) -> DataFrame:
+    """Merge one delivery into the warehouse under ``root``, which may be new; returns its row counts.
+
+    ``files`` are delivered CSV files or folders of them; without any, the
+    folder's ``listing_feed`` table is the delivery. Stored ids are kept and no
+    stored row is removed. Seeds come from ``tables_dir``.
+    """
+    root = root or work_dir(spark, "warehouse")
+    lines = _feed(spark, tables_dir) if not files else read_feed_csv(spark, files)
+    W.incremental_load(spark, root, lines, load_seeds(spark, tables_dir, params), params)
+    return _row_counts(snapshots.read_current(spark, root, S.WAREHOUSE_TABLES))
+
+
 def warehouse_reset_load(spark: SparkSession, tables_dir: str, root: str | None = None,
                          params: L.LoadParams = L.LoadParams()) -> DataFrame:
-    """Empty every warehouse table (ids restart at 1), then load the feed from scratch."""
-    root = root or work_dir(spark, "warehouse")
-    reset_warehouse(spark, root)
+    """Replace the whole warehouse by a load of the feed from scratch, with ids from 1.
+
+    Readers see the old snapshot until the new one is complete.
+    """
     return warehouse_initial_load(spark, tables_dir, root=root, params=params)
 
 
 def reset_warehouse(spark: SparkSession, root: str) -> str:
-    """Publish a snapshot in which every normalised table is empty."""
+    """Publish a snapshot in which every normalised table is empty; a later load starts ids at 1."""
     return snapshots.write_snapshot(spark, root, W.empty_warehouse(spark))
 
 
-def warehouse_load_restart(spark: SparkSession, tables_dir: str, root: str | None = None,
-                           params: L.LoadParams = L.LoadParams(), stop_after: int = 7) -> DataFrame:
-    """A load stopped part way, then started again; returns the published snapshot's counts.
-
-    The stopped run leaves an unpublished folder that readers never see; the
-    second run writes a fresh folder and publishes it.
-    """
-    root = root or work_dir(spark, "warehouse")
-    staged = staged_feed(spark, tables_dir)
-    seeds = _load_seeds(spark, tables_dir, params)
-    try:
-        W.run_load(spark, staged, seeds, root, params, set_aside=True, stop_after=stop_after)
-    except RuntimeError:
-        pass
-    if snapshots.current_snapshot(spark, root) is not None:
-        raise RuntimeError("a stopped load must not publish")
-    W.run_load(spark, staged, seeds, root, params, set_aside=True)
-    return _row_counts(snapshots.read_current(spark, root, S.WAREHOUSE_TABLES))
-
-
 # --- snapshots ------------------------------------------------------------------------
 
 def publish_snapshot(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -467,10 +453,21 @@ def delete_cascade(spark: SparkSession, tables_dir: str, root: str | None = None
     return deleted
 
 
-def delete_set_null(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Delete agents nothing references; drop their open houses; unassign their clients."""
+def delete_set_null(spark: SparkSession, tables_dir: str, root: str | None = None,
+                    agent_ids: list[int] | None = None) -> DataFrame:
+    """Delete agents, drop their open houses and unassign their clients; returns the affected rows.
+
+    By default the agents that nothing references go. A request for
+    ``agent_ids`` is refused whole when a listing or deal references any of
+    them: then nothing is published, and no row is affected.
+    """
     tables = read_snapshot_tables(spark, tables_dir)
-    requested = A.unreferenced_agents(tables)
+    if agent_ids is None:
+        requested = A.unreferenced_agents(tables)
+    else:
+        requested = tables["agents"].filter(F.col("agent_id").isin(agent_ids)).select("agent_id")
+        if not A.agent_blockers(requested, tables).filter(F.size("blocking_tables") > 0).isEmpty():
+            return A.delete_agents(requested.limit(0), tables)[0]
     affected, changed = A.delete_agents(requested, tables)
     _publish_changed(spark, tables, changed, root or work_dir(spark, "deletes"))
     return affected

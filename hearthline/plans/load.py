@@ -23,12 +23,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.cleanse import split_name
-from hearthline.operators.ordinal import materialize, with_ordinal
+from hearthline.operators.ordinal import with_ordinal
+from hearthline.session import work_dir
+from hearthline.sources.tables import read_table, table_path
 
 LISTING_KEY = ["property_address", "zip_code", "list_date"]
 PROPERTY_KEY = ["property_address", "zip_code"]
@@ -49,8 +52,8 @@ class LoadParams:
     fallback_school: bool = True
     school_distance_miles: Decimal = Decimal("0.40")
     email_domain: str = "example.com"
-    office_address: str = "100 Business Parkway, Suite 1"
-    office_phone: str = "212-555-0100"
+    office_address: str = "Address not given"
+    office_phone: str = "555-0134"
     # Cost lines of a deal: category and share of the cost budget.
     expense_shares: tuple = (("Advertising", Decimal("0.60")), ("Home Staging", Decimal("0.25")),
                              ("Legal Fees", Decimal("0.15")))
@@ -70,7 +73,7 @@ class LoadParams:
     sign_in_hours: int = 1
     showing_type: str = "In-Person Showing"
     showing_status: str = "Completed"
-    showing_note: str = "Client showed strong interest"
+    showing_note: str = "Showing held"
     interest_level: str = "High"
     participant_role: str = "Buyer"
     participant_note: str = "Primary Purchaser"
@@ -238,8 +241,7 @@ def resolve_keys(staged: DataFrame, seeds: Seeds, zips: DataFrame, hoods: DataFr
               .join(hoods.select("neighborhood_name", "city_name", hit.alias("_neighborhood")),
                     ["neighborhood_name", "city_name"], "left")
               .join(zips.select("zip_code", hit.alias("_zip_code")), "zip_code", "left")
-              .join(F.broadcast(seeds.property_types.select(F.col("type_name").alias("property_type"),
-                                                            hit.alias("_property_type"))),
+              .join(seeds.property_types.select(F.col("type_name").alias("property_type"), hit.alias("_property_type")),
                     "property_type", "left")
               .join(agents_df.select(F.col("email").alias("agent_email"), hit.alias("_agent")),
                     "agent_email", "left")
@@ -432,10 +434,11 @@ def revenues(terms: DataFrame) -> DataFrame:
 
 
 def expenses(terms: DataFrame, params: LoadParams) -> DataFrame:
+    digits = max((-Decimal(share).as_tuple().exponent for _, share in params.expense_shares), default=0)
     shares = F.array(*[F.struct(F.lit(name).alias("category_name"),
-                                F.lit(share).cast("decimal(3,2)").alias("share"))
+                                F.lit(share).cast(f"decimal({digits + 1},{digits})").alias("share"))
                        for name, share in params.expense_shares])
-    rate = F.lit(params.cost_rate).cast("decimal(3,2)")
+    rate = F.lit(params.cost_rate)
     lines = terms.select("*", F.inline(shares))
     amount = F.round(commission(F.col("l.agreed_price"), F.col("l.commission_pct")) * rate
                      * F.col("share"), 2)
@@ -448,81 +451,129 @@ def expenses(terms: DataFrame, params: LoadParams) -> DataFrame:
 
 @dataclass
 class NaturalLoad:
-    """Every table of one load, keyed by natural keys (no ids yet)."""
+    """Every table of one load, keyed by natural keys (no ids yet).
+
+    A table is planned when it is first asked for, with only the tables it
+    needs. What several tables read, such as the dimensions and the resolved
+    rows, goes through ``keep(name, df)``, which materialises it once.
+    """
 
-    seeds: Seeds
     staged: DataFrame
-    zip_codes: DataFrame
-    neighborhoods: DataFrame
-    offices: DataFrame
-    schools: DataFrame
-    agents: DataFrame
-    clients: DataFrame
-    assignments: DataFrame
-    resolved: DataFrame
-    rows: DataFrame
-    rejected: DataFrame
-    client_numbers: DataFrame
-    properties: DataFrame
-    features: DataFrame
-    school_links: DataFrame
-    listings: DataFrame
-    appointments: DataFrame
-    open_houses: DataFrame
-    attendees: DataFrame
-    transactions: DataFrame
-    participants: DataFrame
-    revenues: DataFrame
-    expenses: DataFrame
-
-
-def dimensions(staged: DataFrame, seeds: Seeds, params: LoadParams) -> dict[str, DataFrame]:
-    zips = zip_codes(staged, seeds)
-    hoods = neighborhoods(staged, seeds)
-    offs = offices(staged, seeds, zips, params)
-    agts = agents(staged, offs)
-    clts = clients(staged, agts)
-    return {"zip_codes": zips, "neighborhoods": hoods, "offices": offs,
-            "schools": schools(seeds, zips), "agents": agts, "clients": clts,
-            "assignments": assignments(staged, clts, seeds, params)}
-
-
-def resolved_rows(staged: DataFrame, seeds: Seeds, dims: dict[str, DataFrame]) -> DataFrame:
-    return resolve_keys(staged, seeds, dims["zip_codes"], dims["neighborhoods"],
-                        dims["agents"], dims["clients"])
-
-
-# Dimensions read by key resolution, id assignment and the table writes alike;
-# the others (schools from parameters, assignments) are cheap and read twice.
-REUSED_DIMENSIONS = {"zip_codes", "neighborhoods", "offices", "agents", "clients"}
+    seeds: Seeds
+    params: LoadParams
+    keep: Callable[[str, DataFrame], DataFrame]
+
+    @cached_property
+    def zip_codes(self) -> DataFrame:
+        return self.keep("zip_codes", zip_codes(self.staged, self.seeds))
+
+    @cached_property
+    def neighborhoods(self) -> DataFrame:
+        return self.keep("neighborhoods", neighborhoods(self.staged, self.seeds))
+
+    @cached_property
+    def offices(self) -> DataFrame:
+        return self.keep("offices", offices(self.staged, self.seeds, self.zip_codes, self.params))
+
+    @cached_property
+    def schools(self) -> DataFrame:
+        return schools(self.seeds, self.zip_codes)
+
+    @cached_property
+    def agents(self) -> DataFrame:
+        return self.keep("agents", agents(self.staged, self.offices))
+
+    @cached_property
+    def clients(self) -> DataFrame:
+        return self.keep("clients", clients(self.staged, self.agents))
+
+    @cached_property
+    def assignments(self) -> DataFrame:
+        return assignments(self.staged, self.clients, self.seeds, self.params)
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        """Every staged row with its position and its failed lookups."""
+        return self.keep("resolved", resolve_keys(self.staged, self.seeds, self.zip_codes, self.neighborhoods,
+                                                  self.agents, self.clients))
+
+    @cached_property
+    def loadable(self) -> DataFrame:
+        return self.resolved.filter(F.size("missing") == 0)
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        return self.resolved.filter(F.size("missing") > 0)
+
+    @cached_property
+    def client_numbers(self) -> DataFrame:
+        return self.keep("client_numbers", numbered_clients(self.clients))
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The loadable rows with their buyers."""
+        return self.keep("rows", with_buyers(self.loadable, self.client_numbers, self.params))
+
+    @cached_property
+    def properties(self) -> DataFrame:
+        return properties(self.loadable)
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return features(self.properties, self.params)
+
+    @cached_property
+    def school_links(self) -> DataFrame:
+        return school_links(self.properties, self.schools, self.params)
+
+    @cached_property
+    def listings(self) -> DataFrame:
+        return listings(self.loadable)
+
+    @cached_property
+    def appointments(self) -> DataFrame:
+        return appointments(self.rows, self.params)
+
+    @cached_property
+    def open_houses(self) -> DataFrame:
+        return open_houses(self.loadable, self.params)
+
+    @cached_property
+    def attendees(self) -> DataFrame:
+        return attendees(self.rows, self.client_numbers, self.params)
+
+    @cached_property
+    def terms(self) -> DataFrame:
+        return deal_terms(self.rows, self.params)
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return transactions(self.terms)
+
+    @cached_property
+    def participants(self) -> DataFrame:
+        return participants(self.rows, self.params)
+
+    @cached_property
+    def revenues(self) -> DataFrame:
+        return revenues(self.terms)
+
+    @cached_property
+    def expenses(self) -> DataFrame:
+        return expenses(self.terms, self.params)
 
 
 def build(staged: DataFrame, seeds: Seeds, params: LoadParams = LoadParams(),
           keep: Callable[[str, DataFrame], DataFrame] | None = None) -> NaturalLoad:
-    """Plan every table of a load from staging rows and seeds.
+    """The tables of a load from staging rows and seeds, each planned on demand.
 
-    The dimensions, the resolved rows (position, lookups) and the rows with
-    their buyers feed many tables; ``keep(name, df)`` materialises each once
-    (by default a checkpoint in the shared checkpoint folder; a load passes a
-    function that writes them beside its snapshot).
+    By default shared tables are written to a fresh folder under the session's
+    shared checkpoint folder; a load writes them beside its snapshot.
     """
-    keep = keep or (lambda name, df: materialize(df))
-    dims = {name: keep(name, df) if name in REUSED_DIMENSIONS else df
-            for name, df in dimensions(staged, seeds, params).items()}
-    resolved = keep("resolved", resolved_rows(staged, seeds, dims))
-    clean = resolved.filter(F.size("missing") == 0)
-    rejected = resolved.filter(F.size("missing") > 0)
-    client_numbers = keep("client_numbers", numbered_clients(dims["clients"]))
-    rows = keep("rows", with_buyers(clean, client_numbers, params))
-    props = properties(rows)
-    terms = deal_terms(rows, params)
-    return NaturalLoad(
-        seeds=seeds, staged=staged, resolved=resolved, rows=rows, rejected=rejected,
-        client_numbers=client_numbers, properties=props, features=features(props, params),
-        school_links=school_links(props, dims["schools"], params), listings=listings(rows),
-        appointments=keep("appointments", appointments(rows, params)),
-        open_houses=open_houses(rows, params),
-        attendees=keep("attendees", attendees(rows, client_numbers, params)),
-        transactions=transactions(terms),
-        participants=participants(rows, params), revenues=revenues(terms),
-        expenses=expenses(terms, params), **dims)
+    if keep is None:
+        folder = work_dir(staged.sparkSession, "load")
+
+        def keep(name: str, df: DataFrame) -> DataFrame:
+            df.write.parquet(table_path(folder, name))
+            return read_table(df.sparkSession, folder, name)
+    return NaturalLoad(staged, seeds, params, keep)

@@ -74,7 +74,7 @@ class FittedModel:
 
 def median_ape(scored: DataFrame) -> float:
     ape = F.abs(F.exp(F.col("prediction")) - F.exp(F.col("label"))) / F.exp(F.col("label"))
-    return float(scored.select(ape.alias("ape")).agg(F.median("ape")).first()[0])
+    return float(scored.select(ape.alias("ape")).agg(F.percentile_approx("ape", 0.5, 10_000)).first()[0])
 
 
 def fit(train: DataFrame, seed: int = 42, holdout: float = 0.2) -> FittedModel:

@@ -38,16 +38,9 @@ def snapshot_dir(root: str, snapshot_id: str) -> str:
     return f"{root.rstrip('/')}/snapshots/{snapshot_id}"
 
 
-def write_tables(tables: Mapping[str, DataFrame], folder: str,
-                 order: Iterable[str] | None = None, stop_after: int | None = None) -> None:
-    """Write each table to ``folder/<table>.parquet``, failing if one already exists.
-
-    ``stop_after`` stops the run after that many tables (a deliberate
-    interruption, used to show that a stopped write publishes nothing).
-    """
-    for i, name in enumerate(order or tables):
-        if stop_after is not None and i >= stop_after:
-            raise RuntimeError(f"write stopped after {stop_after} tables")
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each table to ``folder/<table>.parquet``, failing if one already exists."""
+    for name in tables:
         tables[name].write.mode("errorifexists").parquet(table_path(folder, name))
 
 
@@ -66,11 +59,10 @@ def current_snapshot(spark: SparkSession, root: str) -> str | None:
     return names[-1].split("-", 1)[1] if names else None
 
 
-def write_snapshot(spark: SparkSession, root: str, tables: Mapping[str, DataFrame],
-                   stop_after: int | None = None) -> str:
+def write_snapshot(spark: SparkSession, root: str, tables: Mapping[str, DataFrame]) -> str:
     """Write every table into a new snapshot folder, then publish it; returns its id."""
     snapshot_id = new_snapshot_id()
-    write_tables(tables, snapshot_dir(root, snapshot_id), stop_after=stop_after)
+    write_tables(tables, snapshot_dir(root, snapshot_id))
     publish(spark, root, snapshot_id)
     return snapshot_id
 

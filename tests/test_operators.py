@@ -9,10 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hearthline import jobs
+from hearthline import schema as S
+from hearthline.functions.cleanse import clean_price
 from hearthline.operators import integrity as I
 from hearthline.operators import merge as M
 from hearthline.operators.ordinal import with_ntile, with_ordinal, with_rank
-from hearthline.plans import merges, staging
+from hearthline.plans import load, merges, reports, staging, warehouse
 from hearthline.sources import snapshots
 
 
@@ -107,12 +109,78 @@ def test_restrict_refuses_and_cascade_is_idempotent(spark, sf0001, tmp_path):
     assert jobs.delete_cascade(spark, after, root=str(tmp_path / "c2")).count() == 0
 
 
-def test_stopped_load_publishes_nothing_and_restart_matches(spark, sf0001, tmp_path):
-    fresh = {r.table_name: r.row_count for r in
-             jobs.warehouse_initial_load(spark, sf0001, root=str(tmp_path / "a")).collect()}
-    restarted = {r.table_name: r.row_count for r in
-                 jobs.warehouse_load_restart(spark, sf0001, root=str(tmp_path / "b")).collect()}
-    assert fresh == restarted
-    reset = {r.table_name: r.row_count for r in
-             jobs.warehouse_reset_load(spark, sf0001, root=str(tmp_path / "a")).collect()}
-    assert reset == fresh
+def _published(spark, root):
+    tables = snapshots.read_current(spark, root, S.WAREHOUSE_TABLES)
+    return {name: sorted(map(str, df.collect())) for name, df in tables.items()}
+
+
+def test_stopped_reset_and_repeated_loads_give_equal_tables(spark, sf0001, tmp_path):
+    root = str(tmp_path / "warehouse")
+    jobs.warehouse_initial_load(spark, sf0001, root=root)
+    wanted, first = _published(spark, root), snapshots.current_snapshot(spark, root)
+
+    def stop(name):
+        if name == "listings":
+            raise KeyboardInterrupt
+
+    params = load.LoadParams()
+    with pytest.raises(KeyboardInterrupt):
+        warehouse.run_load(spark, jobs.staged_feed(spark, sf0001), jobs.load_seeds(spark, sf0001, params), root, params,
+                           set_aside=True, before_table=stop)
+    assert snapshots.current_snapshot(spark, root) == first
+    jobs.warehouse_reset_load(spark, sf0001, root=root)
+    assert snapshots.current_snapshot(spark, root) != first and _published(spark, root) == wanted
+    jobs.reset_warehouse(spark, root)
+    feed = spark.read.parquet(f"{sf0001}/listing_feed.parquet")
+    warehouse.incremental_load(spark, root, feed, jobs.load_seeds(spark, sf0001, params), params)
+    assert _published(spark, root) == wanted
+
+
+def test_property_load_builds_no_showings(spark, sf0001):
+    kept = []
+
+    def keep(name, df):
+        kept.append(name)
+        return df
+
+    nat = load.build(jobs.staged_feed(spark, sf0001), jobs.load_seeds(spark, sf0001, load.LoadParams()), keep=keep)
+    assert nat.properties.columns[0] == "address"
+    assert set(kept) == {"zip_codes", "neighborhoods", "offices", "agents", "clients", "resolved"}
+
+
+def test_feed_ingest_runs_twice_into_one_folder(spark, sf0001, tmp_path):
+    once, again = (jobs.feed_ingest(spark, sf0001, str(tmp_path)) for _ in range(2))
+    assert once.exceptAll(again).isEmpty() and once.count() == again.count() > 0
+
+
+def test_prices_with_extreme_exponents(spark):
+    texts = ["1e-999999999", "1e-5000000", "-2.5E-00000000000000000000000007", "1e-2", "12e3", "1e999999999", "5e-3"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(clean_price("t").alias("p")).collect()
+    assert [None if r.p is None else str(r.p) for r in rows] == ["0.00", "0.00", "0.00", "0.01", "12000.00", None, "0.01"]
+
+
+def test_set_null_refuses_referenced_agents_and_deletes_others(spark, sf0001, tmp_path):
+    busy = spark.read.parquet(f"{sf0001}/listings.parquet").first().agent_id
+    assert jobs.delete_set_null(spark, sf0001, str(tmp_path / "a"), [busy]).isEmpty()
+    assert snapshots.current_snapshot(spark, str(tmp_path / "a")) is None
+    gone = jobs.delete_set_null(spark, sf0001, str(tmp_path / "b")).filter("table_name = 'agents'").collect()
+    left = snapshots.read_current(spark, str(tmp_path / "b"), ["agents", "client_accounts"])
+    ids = [r.row_id for r in gone]
+    assert left["agents"].filter(F.col("agent_id").isin(ids)).isEmpty()
+    assert left["client_accounts"].filter(F.col("assigned_agent_id").isin(ids)).isEmpty()
+
+
+def test_empty_office_is_deleted_without_blockers(spark, sf0001, tmp_path):
+    report = jobs.delete_restrict(spark, sf0001, office_id=-1, root=str(tmp_path))
+    assert report.isEmpty() and snapshots.current_snapshot(spark, str(tmp_path)) is not None
+
+
+def test_reports_are_written_in_order(spark, sf0001, tmp_path):
+    counts = {r.report_name: r.row_count for r in jobs.report_suite(spark, sf0001, str(tmp_path)).collect()}
+    assert counts.keys() == reports.REPORTS.keys()
+    dashboard = spark.read.parquet(str(tmp_path / "state_dashboard.parquet")).collect()
+    assert dashboard == jobs.state_dashboard(spark, sf0001).collect() and len(dashboard) == counts["state_dashboard"]
+
+
+def test_reset_tables_empties_all(spark, sf0001, tmp_path):
+    assert {(r.row_count, r.next_id) for r in jobs.reset_tables(spark, sf0001, str(tmp_path)).collect()} == {(0, 1)}

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from hearthline import schema as S
 from hearthline.plans import staging
 from hearthline.sources import snapshots
@@ -45,11 +48,26 @@ def test_snapshot_is_invisible_until_published(spark, tmp_path):
     table = spark.createDataFrame([(1, "a")], "id long, name string")
     assert snapshots.current_snapshot(spark, root) is None
     first = snapshots.write_snapshot(spark, root, {"things": table})
-    try:
-        snapshots.write_snapshot(spark, root, {"things": table, "more": table}, stop_after=1)
-    except RuntimeError:
-        pass
+    broken = table.select(F.raise_error(F.lit("made up for the test")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="made up for the test"):
+        snapshots.write_snapshot(spark, root, {"things": table, "more": broken})
     assert snapshots.current_snapshot(spark, root) == first
     second = snapshots.write_snapshot(spark, root, {"things": table.union(table)})
     assert snapshots.current_snapshot(spark, root) == second
     assert snapshots.read_current(spark, root, ["things"])["things"].count() == 2
+
+
+def test_csv_delivery_into_an_existing_warehouse(spark, sf0001, tmp_path):
+    from hearthline import jobs
+    feed = spark.read.parquet(f"{sf0001}/listing_feed.parquet").select(*S.FEED_COLUMNS)
+    for part, rows in enumerate(feed.randomSplit([0.7, 0.3], seed=3)):
+        rows.toPandas().to_csv(tmp_path / f"feed_{part}.csv", index=False)
+    root = str(tmp_path / "warehouse")
+    jobs.warehouse_delivery(spark, sf0001, [str(tmp_path / "feed_0.csv")], root)
+    before = snapshots.read_current(spark, root, ["properties", "listings"])
+    counts = [jobs.warehouse_delivery(spark, sf0001, [str(tmp_path / "feed_1.csv")], root).collect() for _ in range(2)]
+    after = snapshots.read_current(spark, root, ["properties", "listings"])
+    assert counts[0] == counts[1]
+    for name, key in (("properties", ["property_id", "address"]), ("listings", ["listing_id", "property_id", "list_date"])):
+        assert before[name].select(*key).exceptAll(after[name].select(*key)).isEmpty()
+        assert after[name].count() > before[name].count()
