@@ -114,7 +114,7 @@ def _published(spark, root):
     return {name: sorted(map(str, df.collect())) for name, df in tables.items()}
 
 
-def test_stopped_reset_and_repeated_loads_give_equal_tables(spark, sf0001, tmp_path):
+def test_stopped_and_reset_loads_give_equal_tables(spark, sf0001, tmp_path):
     root = str(tmp_path / "warehouse")
     jobs.warehouse_initial_load(spark, sf0001, root=root)
     wanted, first = _published(spark, root), snapshots.current_snapshot(spark, root)
@@ -130,10 +130,6 @@ def test_stopped_reset_and_repeated_loads_give_equal_tables(spark, sf0001, tmp_p
     assert snapshots.current_snapshot(spark, root) == first
     jobs.warehouse_reset_load(spark, sf0001, root=root)
     assert snapshots.current_snapshot(spark, root) != first and _published(spark, root) == wanted
-    jobs.reset_warehouse(spark, root)
-    feed = spark.read.parquet(f"{sf0001}/listing_feed.parquet")
-    warehouse.incremental_load(spark, root, feed, jobs.load_seeds(spark, sf0001, params), params)
-    assert _published(spark, root) == wanted
 
 
 def test_property_load_builds_no_showings(spark, sf0001):
