@@ -11,6 +11,7 @@ built from SQL functions.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hearthline.llm.storage import written
 from hearthline.plans.insights import connected_components
+from hearthline.session import work_dir
 
 MOST_EDITS = 2
 # One edit is allowed for every so many characters of the shorter line.
@@ -122,29 +124,49 @@ def document_lines(docs: DataFrame) -> DataFrame:
             .select("doc_id", "line_no", "line", F.xxhash64("line").alias("line_key"), F.length("line").alias("length")))
 
 
+def _bucketed_texts(lines: DataFrame) -> str:
+    """The name of a new table of the distinct lines, in buckets of their key, so that joins on it leave the texts in place."""
+    spark = lines.sparkSession
+    name = f"line_texts_{uuid.uuid4().hex}"
+    (lines.groupBy("line_key").agg(F.min("line").alias("line"))
+     .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "line_key")
+     .option("path", work_dir(spark, "llm-line-texts")).option("compression", "zstd").saveAsTable(name))
+    return name
+
+
 def similar_lines(docs: DataFrame, most: int = MOST_EDITS) -> DataFrame:
     """(a, b): keys of different lines within the edits allowed for the shorter one."""
-    lines = document_lines(docs).filter(F.col("length") >= EDIT_CHARS)
-    found = written(lines.select("line_key", F.explode(substring_keys(F.col("line"), F.col("length"), most)).alias("found"))
-                    .select("found.*", "line_key"), "substrings")
-    shared = written(found.groupBy("key").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b"))
-                     .filter("a != b").select("key"), "shared-substrings")
+    spark = docs.sparkSession
+    name = _bucketed_texts(document_lines(docs).filter(F.col("length") >= EDIT_CHARS))
+    try:
+        return written(_similar_texts(spark.table(name), most), "similar-lines")
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _similar_texts(texts: DataFrame, most: int) -> DataFrame:
+    # Dealt out by key once: both the search for shared keys and the join with them read this exchange.
+    found = (texts.select("line_key", F.explode(substring_keys(F.col("line"), F.length("line"), most)).alias("found"))
+             .select("found.*", "line_key").repartition("key"))
+    shared = (found.groupBy("key").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b"), F.max("own").alias("own"))
+              .filter("own AND a != b").select("key"))
     met = written(found.join(shared, "key", "left_semi").distinct(), "shared-places")
-    texts = written(lines.join(met.select("line_key").distinct(), "line_key", "left_semi")
-                    .groupBy("line_key").agg(F.min("line").alias("line")).withColumn("parity", letter_parity(F.col("line"))), "line-texts")
-    known = met.join(texts.select("line_key", "parity"), "line_key")
+    parities = written(texts.join(met.select("line_key").distinct(), "line_key")
+                       .select("line_key", letter_parity(F.col("line")).alias("parity")), "line-parities")
+    known = met.join(parities, "line_key")
     own = known.filter("own").select("key", F.col("line_key").alias("a"), F.col("parity").alias("parity_a"))
     other = known.select(F.col("key").alias("key_b"), F.col("line_key").alias("b"), F.col("parity").alias("parity_b"))
     alike = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 2 * most
     pairs = written(own.join(other, (F.col("key") == F.col("key_b")) & (F.col("a") != F.col("b")) & alike)
                     .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    side = lambda name: texts.select(F.col("line_key").alias(name), F.split("line", "").alias(f"line_{name}"))
-    size_a, size_b = F.size("line_a"), F.size("line_b")
-    ordered = (pairs.join(side("a"), "a").join(side("b"), "b")
-               .select("a", "b", F.when(size_a >= size_b, F.col("line_a")).otherwise(F.col("line_b")).alias("longer"),
-                       F.when(size_a >= size_b, F.col("line_b")).otherwise(F.col("line_a")).alias("shorter"))
-               .filter(F.size("longer") - F.size("shorter") <= edits_allowed(F.size("shorter"), most)))
-    return ordered.filter(edit_distance(F.col("longer"), F.col("shorter"), most) <= edits_allowed(F.size("shorter"), most)).select("a", "b")
+    side = lambda name: texts.select(F.col("line_key").alias(name), F.col("line").alias(f"line_{name}"))
+    a_longer = F.length("line_a") >= F.length("line_b")
+    allowed = edits_allowed(F.least(F.length("line_a"), F.length("line_b")), most)
+    letters = F.struct(F.split(F.when(a_longer, F.col("line_a")).otherwise(F.col("line_b")), "").alias("longer"),
+                       F.split(F.when(a_longer, F.col("line_b")).otherwise(F.col("line_a")), "").alias("shorter"))
+    near = (F.abs(F.length("line_a") - F.length("line_b")) <= allowed) & (
+        _let(letters, lambda pair: edit_distance(pair["longer"], pair["shorter"], most)) <= allowed)
+    return pairs.join(side("a"), "a").join(side("b"), "b").filter(near).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, most: int = MOST_EDITS) -> DataFrame:
@@ -159,7 +181,7 @@ def repeated_lines(docs: DataFrame, most: int = MOST_EDITS) -> DataFrame:
     texts have no lines. Other columns of ``docs`` are not read.
     """
     places = written(document_lines(docs).select("doc_id", "line_no", "line_key"), "line-places")
-    links = connected_components(written(similar_lines(docs, most), "similar-lines"))
+    links = connected_components(similar_lines(docs, most))
     firsts = (places.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"))
               .join(links.withColumnRenamed("node", "line_key"), "line_key", "left").withColumn("label", F.coalesce("label", "line_key")))
     firsts = written(firsts, "first-places")
