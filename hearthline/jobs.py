@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hearthline import schema as S
 from hearthline.plans import audit as A
+from hearthline.plans import comparables
 from hearthline.plans import load as L
 from hearthline.plans import merges as G
 from hearthline.plans import insights as X
@@ -82,6 +83,12 @@ def state_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
                    "cities", "offices", "agents", "deals", "revenues", "expenses")
 
 
+def comparable_sales(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The closed sales most like each active sale listing."""
+    t = read_snapshot_tables(spark, tables_dir, ["listings", "homes", "deals"])
+    return comparables.comparable_sales(t["listings"], t["homes"], t["deals"], k)
+
+
 # --- feed staging ------------------------------------------------------------
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,6 +116,11 @@ def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.quarantine(_feed(spark, tables_dir))
 
 
+def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every price and status that a feed listing has had."""
+    return staging.listing_history(_feed(spark, tables_dir))
+
+
 def normalize_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.normalized_states(_feed(spark, tables_dir))
 
@@ -147,6 +159,11 @@ def seed_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.seed_dimensions(load_seeds(spark, tables_dir, L.LoadParams()))
 
 
+def seed_lookup_descriptions(spark: SparkSession, tables_dir: str, params: L.LoadParams = L.LoadParams()) -> DataFrame:
+    t = read_snapshot_tables(spark, tables_dir, ["homes", "expenses"])
+    return L.lookup_descriptions(t["homes"], t["expenses"], params)
+
+
 def load_zip_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _natural(spark, tables_dir).zip_codes.select("zip_code", "city_name")
 
@@ -400,6 +417,16 @@ def attach_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.home_keys(homes, staged_feed(spark, tables_dir))
 
 
+def merge_client_accounts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Merge each person's accounts into one and publish the changed tables; returns the removed accounts."""
+    tables = read_snapshot_tables(spark, tables_dir, ["client_accounts", "listings", "deals"])
+    folder = work_dir(spark, "identities")
+    client_identity_clusters(spark, tables_dir).write.parquet(table_path(folder, "clusters"))
+    report, merged = G.merge_accounts(read_table(spark, folder, "clusters"), tables)
+    snapshots.write_snapshot(spark, root or work_dir(spark, "merged_accounts"), merged)
+    return report
+
+
 # --- audits and deletes ----------------------------------------------------------------
 
 def check_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

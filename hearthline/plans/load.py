@@ -43,6 +43,14 @@ class LoadParams:
 
     # Services and their commission in percent.
     services: tuple = (("Sell", Decimal("5.00")), ("Buy", Decimal("2.50")), ("Lease", Decimal("15.00")))
+    # Lookup names and their descriptions; names without one are stored with none.
+    property_types: tuple = (("Condo", "Condominium"), ("Co-op", "Cooperative Apartment"), ("Single Family", "Single Family Home"),
+                             ("Townhouse", "Townhouse Structure"), ("Multi-Family", "Multi-Family Residential"))
+    expense_categories: tuple = (("Marketing & Ads", "Digital and print advertising"),
+                                 ("Staging & Interior", "Home staging and interior preparation"),
+                                 ("Legal & Administrative", "Contract and legal representation fees"),
+                                 ("Inspection & Appraisal", "Property condition inspections"),
+                                 ("Title & Escrow", "Title search and closing escrow fees"))
     # (district_name, city_name, state_abbr)
     school_districts: tuple = ()
     # (school_name, district_name, school_level, rating, zip_code); the first is the fallback.
@@ -98,12 +106,29 @@ class Seeds:
     states: DataFrame            # state_abbr, state_name
     cities: DataFrame            # city_name, state_abbr
     services: DataFrame          # service_name, default_commission_pct
-    property_types: DataFrame    # type_name
-    expense_categories: DataFrame  # category_name
+    property_types: DataFrame    # type_name, description
+    expense_categories: DataFrame  # category_name, description
     school_districts: DataFrame  # district_name, city_name, state_abbr
     schools: DataFrame           # school_name, district_name, school_level, rating, zip_code, position
 
 
+def described(name: str, descriptions: tuple) -> Column:
+    """The description of the lookup name in column ``name``; null if it has none."""
+    if not descriptions:
+        return F.lit(None).cast("string")
+    return F.try_element_at(F.create_map(*[F.lit(text) for pair in descriptions for text in pair]), F.col(name))
+
+
+def lookup_descriptions(homes: DataFrame, expenses: DataFrame, params: LoadParams = LoadParams()) -> DataFrame:
+    """(dimension, name, description) of every property type and expense category, seeded or in use."""
+    parts = []
+    for dimension, used, seeded in (("property_type", homes.select(F.col("property_type").alias("name")), params.property_types),
+                                    ("expense_category", expenses.select(F.col("category_name").alias("name")), params.expense_categories)):
+        names = used.unionByName(homes.sparkSession.createDataFrame([(name,) for name, _ in seeded], "name string"))
+        parts.append(names.dropna().distinct().select(F.lit(dimension).alias("dimension"), "name", described("name", seeded).alias("description")))
+    return parts[0].unionByName(parts[1])
+
+
 def seeds_from_tables(cities: DataFrame, homes: DataFrame, expenses: DataFrame,
                       params: LoadParams = LoadParams()) -> Seeds:
     """Fixed lookup rows: states and cities from a city table, property types and
@@ -113,8 +138,10 @@ def seeds_from_tables(cities: DataFrame, homes: DataFrame, expenses: DataFrame,
     seed_cities = cities.select("city_name", "state_abbr").distinct()
     services = spark.createDataFrame(list(params.services),
                                      "service_name string, default_commission_pct decimal(5,2)")
-    types = homes.select(F.col("property_type").alias("type_name")).distinct()
-    categories = expenses.select("category_name").distinct()
+    types = homes.select(F.col("property_type").alias("type_name")).distinct().withColumn(
+        "description", described("type_name", params.property_types))
+    categories = expenses.select("category_name").distinct().withColumn(
+        "description", described("category_name", params.expense_categories))
     districts = spark.createDataFrame(list(params.school_districts),
                                       "district_name string, city_name string, state_abbr string")
     schools = spark.createDataFrame(

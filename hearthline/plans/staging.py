@@ -14,7 +14,7 @@ row per partition before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline import schema as S
@@ -104,6 +104,24 @@ def stage(feed: DataFrame) -> DataFrame:
     return latest_per_raw_id(typed_lines(valid)).select(*S.STAGING_COLUMNS)
 
 
+def listing_history(feed: DataFrame) -> DataFrame:
+    """Every version of a listing's prices and status, and the files between which it held.
+
+    Lines of a raw_id that follow each other with equal prices and status are
+    one version; a value that comes back later starts another. The current
+    version has no ``valid_to_file`` and holds what staging keeps.
+    """
+    lines = validate_lines(feed).filter(F.size("failed_columns") == 0).dropDuplicates(LINE_KEY)
+    held = ["asking_price", "agreed_price", "status"]
+    delivered = Window.partitionBy("raw_id").orderBy(*LINE_KEY)
+    now = F.struct(*held)
+    starts = (typed_lines(lines).select("raw_id", *held, *LINE_KEY)
+              .withColumn("same", now.eqNullSafe(F.lag(now).over(delivered))).filter(~F.col("same")))
+    return starts.select("raw_id", F.row_number().over(delivered).cast("long").alias("version_no"), *held,
+                         F.col("source_file").alias("valid_from_file"),
+                         F.lead("source_file").over(delivered).alias("valid_to_file"))
+
+
 def quarantine(feed: DataFrame) -> DataFrame:
     """Feed lines that break a rule, once per (source_file, line_no), with the failing columns."""
     lines = validate_lines(feed).filter(F.size("failed_columns") > 0)

@@ -180,3 +180,36 @@ def test_reports_are_written_in_order(spark, sf0001, tmp_path):
 
 def test_reset_tables_empties_all(spark, sf0001, tmp_path):
     assert {(r.row_count, r.next_id) for r in jobs.reset_tables(spark, sf0001, str(tmp_path)).collect()} == {(0, 1)}
+
+
+def test_history_follows_every_change_of_a_listing(spark, odd):
+    feed = spark.read.parquet(f"{odd}/listing_feed.parquet")
+    held = ["asking_price", "agreed_price", "status"]
+    lines = staging.typed_lines(staging.validate_lines(feed).filter(F.size("failed_columns") == 0)).distinct().collect()
+    wanted, last = [], {}
+    for r in sorted(lines, key=lambda r: (r.raw_id, r.source_file, r.line_no)):
+        values = [r[c] for c in held]
+        if r.raw_id not in last or last[r.raw_id][2:5] != values:
+            if r.raw_id in last:
+                last[r.raw_id][6] = r.source_file
+            last[r.raw_id] = [r.raw_id, last[r.raw_id][1] + 1 if r.raw_id in last else 1, *values, r.source_file, None]
+            wanted.append(last[r.raw_id])
+    assert sorted(map(str, map(list, jobs.listing_history(spark, odd).collect()))) == sorted(map(str, wanted))
+
+
+def test_merged_accounts_lose_no_listing_or_deal(spark, sf0001, tmp_path):
+    removed = {r.client_id: r for r in jobs.merge_client_accounts(spark, sf0001, str(tmp_path)).collect()}
+    merged = snapshots.read_current(spark, str(tmp_path), ["client_accounts", "listings", "deals"])
+    assert removed and merged["client_accounts"].filter(F.col("client_id").isin(list(removed))).isEmpty()
+    for name, key, column in (("listings", "listing_id", "seller_client_id"), ("deals", "transaction_id", "buyer_client_id")):
+        before = {r[key]: r[column] for r in spark.read.parquet(f"{sf0001}/{name}.parquet").collect()}
+        after = {r[key]: r[column] for r in merged[name].collect()}
+        assert after == {k: removed[c].kept_client_id if c in removed else c for k, c in before.items()}
+        assert sum(r[f"moved_{name}"] for r in removed.values()) == sum(c in removed for c in before.values())
+
+
+def test_lookup_names_keep_their_descriptions(spark, sf0001):
+    rows = {(r.dimension, r.name): r.description for r in jobs.seed_lookup_descriptions(spark, sf0001).collect()}
+    assert rows["property_type", "Condo"] == "Condominium" and rows["expense_category", "Title & Escrow"]
+    used = {r[0] for r in spark.read.parquet(f"{sf0001}/expenses.parquet").select("category_name").distinct().collect()}
+    assert {("expense_category", name) for name in used} <= rows.keys()
