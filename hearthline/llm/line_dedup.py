@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.llm.storage import written
@@ -145,12 +145,12 @@ def similar_lines(docs: DataFrame, most: int = MOST_EDITS) -> DataFrame:
 
 
 def _similar_texts(texts: DataFrame, most: int) -> DataFrame:
-    # Dealt out by key once: both the search for shared keys and the join with them read this exchange.
-    found = (texts.select("line_key", F.explode(substring_keys(F.col("line"), F.length("line"), most)).alias("found"))
-             .select("found.*", "line_key").repartition("key"))
-    shared = (found.groupBy("key").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b"), F.max("own").alias("own"))
-              .filter("own AND a != b").select("key"))
-    met = written(found.join(shared, "key", "left_semi").distinct(), "shared-places")
+    found = texts.select("line_key", F.explode(substring_keys(F.col("line"), F.length("line"), most)).alias("found")).select("found.*", "line_key")
+    # One exchange by key serves both the search for shared keys and the choice of their rows.
+    alike = Window.partitionBy("key")
+    shared = (found.withColumns({"first": F.min("line_key").over(alike), "last": F.max("line_key").over(alike), "held": F.max("own").over(alike)})
+              .filter("held AND first != last").select("key", "own", "line_key"))
+    met = written(shared.distinct(), "shared-places")
     parities = written(texts.join(met.select("line_key").distinct(), "line_key")
                        .select("line_key", letter_parity(F.col("line")).alias("parity")), "line-parities")
     known = met.join(parities, "line_key")
