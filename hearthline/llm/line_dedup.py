@@ -147,8 +147,8 @@ def similar_lines(docs: DataFrame, most: int = MOST_EDITS) -> DataFrame:
 def _similar_texts(texts: DataFrame, most: int) -> DataFrame:
     found = texts.select("line_key", F.explode(substring_keys(F.col("line"), F.length("line"), most)).alias("found")).select("found.*", "line_key")
     # One exchange by key serves both the search for shared keys and the choice of their rows.
-    alike = Window.partitionBy("key")
-    shared = (found.withColumns({"first": F.min("line_key").over(alike), "last": F.max("line_key").over(alike), "held": F.max("own").over(alike)})
+    same_key = Window.partitionBy("key")
+    shared = (found.withColumns({"first": F.min("line_key").over(same_key), "last": F.max("line_key").over(same_key), "held": F.max("own").over(same_key)})
               .filter("held AND first != last").select("key", "own", "line_key"))
     met = written(shared.distinct(), "shared-places")
     parities = written(texts.join(met.select("line_key").distinct(), "line_key")
