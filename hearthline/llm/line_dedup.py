@@ -24,43 +24,45 @@ from hearthline.session import work_dir
 MOST_EDITS = 2
 # One edit is allowed for every so many characters of the shorter line.
 EDIT_CHARS = 20
+# UTF-32 has a fixed number of bytes for each character.
+LETTER_BYTES = 4
 
 
 def edits_allowed(length: Column, most: int = MOST_EDITS) -> Column:
     return F.least(F.lit(most), F.floor(length / EDIT_CHARS)).cast("int")
 
 
-def _segment(length: Column, parts: int, number: int) -> tuple[Column, Column]:
-    """Start (from 1) and length of a segment when a line of ``length`` has ``parts`` of them."""
-    begin = F.floor(length * number / parts)
-    return begin + 1, F.floor(length * (number + 1) / parts) - begin
+def _meeting_places(most: int) -> Column:
+    """Where a line may hold a segment of a line that is not longer: (longer_by, edits, number, shift).
 
-
-def _substring_key(line: Column, shorter: Column, edits: int, number: int, shift: int) -> Column:
-    start, size = _segment(shorter, edits + 1, number)
-    return F.xxhash64(shorter, F.lit(number), F.substring(line, (start + shift).cast("int"), size.cast("int")))
+    Segment ``number`` of a line with ``edits`` edits allowed lies ``shift``
+    characters further on in a line that is ``longer_by`` longer. Before segment i at most
+    i edits have moved it, and after it at most the others; starts that fit only
+    one of the two can't be the first match.
+    """
+    return F.array(*[
+        F.struct(F.lit(longer_by).alias("longer_by"), F.lit(edits).alias("edits"), F.lit(i).alias("number"), F.lit(shift).alias("shift"))
+        for longer_by in range(most + 1) for edits in range(max(1, longer_by), most + 1)
+        for i in range(edits + 1) for shift in range(-i, i + 1) if abs(shift - longer_by) <= edits - i])
 
 
-def substring_keys(line: Column, length: Column, most: int = MOST_EDITS) -> Column:
-    """Keys (key, own) of the substrings at which a line may hold a segment of a line that is not longer.
+def substring_keys(texts: DataFrame, most: int = MOST_EDITS) -> DataFrame:
+    """(line_key, key, own) of the substrings under which near lines meet.
 
-    Before segment i at most i edits have moved it, and after it at most the
-    others; starts that fit only one of the two can't be the first match. The
-    line's own segments, under which longer lines find it, are among them.
+    ``own`` marks a line's own segments, under which longer lines find it. The
+    places are rows and not expressions of one projection, as the JVM never
+    compiles a method of that size. In UTF-32 a substring is found without
+    reading the line up to it.
     """
-    none = F.array().cast("array<struct<key:long,own:boolean>>")
-    parts = []
-    for longer_by in range(most + 1):
-        shorter = length - longer_by
-        keys = none
-        for edits in range(max(1, longer_by), most + 1):
-            shifts = [(i, s) for i in range(edits + 1) for s in range(-most, most + 1)
-                      if abs(s) <= i and abs(s - longer_by) <= edits - i]
-            found = F.array(*[F.struct(_substring_key(line, shorter, edits, i, s).alias("key"), F.lit(longer_by == s == 0).alias("own"))
-                              for i, s in shifts])
-            keys = F.when(edits_allowed(shorter, most) == edits, found).otherwise(keys)
-        parts.append(keys)
-    return F.concat(*parts)
+    found = (texts.select("line_key", F.encode("line", "UTF-32").alias("letters"))
+             .select("line_key", "letters", F.explode(_meeting_places(most)).alias("at")).select("line_key", "letters", "at.*")
+             .withColumn("shorter", (F.octet_length("letters") / LETTER_BYTES).cast("int") - F.col("longer_by"))
+             .filter(edits_allowed(F.col("shorter"), most) == F.col("edits")))
+    start = lambda number: F.floor(F.col("shorter") * number / (F.col("edits") + 1)).cast("int")
+    begin, end = start(F.col("number")), start(F.col("number") + 1)
+    segment = F.substring("letters", (begin + F.col("shift")) * LETTER_BYTES + 1, (end - begin) * LETTER_BYTES)
+    return found.select("line_key", F.xxhash64("shorter", "number", segment).alias("key"),
+                        ((F.col("longer_by") == 0) & (F.col("shift") == 0)).alias("own"))
 
 
 def letter_parity(line: Column) -> Column:
@@ -145,7 +147,7 @@ def similar_lines(docs: DataFrame, most: int = MOST_EDITS) -> DataFrame:
 
 
 def _similar_texts(texts: DataFrame, most: int) -> DataFrame:
-    found = texts.select("line_key", F.explode(substring_keys(F.col("line"), F.length("line"), most)).alias("found")).select("found.*", "line_key")
+    found = substring_keys(texts, most)
     # One exchange by key serves both the search for shared keys and the choice of their rows.
     same_key = Window.partitionBy("key")
     shared = (found.withColumns({"first": F.min("line_key").over(same_key), "last": F.max("line_key").over(same_key), "held": F.max("own").over(same_key)})
