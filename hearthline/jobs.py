@@ -101,15 +101,27 @@ def staged_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.stage(_feed(spark, tables_dir))
 
 
+def _publish_staging(spark: SparkSession, feed: DataFrame, out_dir: str | None) -> DataFrame:
+    out_dir = out_dir or work_dir(spark, "feed_ingest")
+    snapshots.write_snapshot(spark, out_dir, {"staging_raw_data": staging.stage(feed), "feed_quarantine": staging.quarantine(feed)})
+    return snapshots.read_current(spark, out_dir, ["staging_raw_data"])["staging_raw_data"]
+
+
 def feed_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate and stage the whole feed; publish staging and quarantine together; return staging.
 
     A run over the same files into the same folder publishes equal tables again.
     """
-    out_dir = out_dir or work_dir(spark, "feed_ingest")
-    feed = _feed(spark, tables_dir)
-    snapshots.write_snapshot(spark, out_dir, {"staging_raw_data": staging.stage(feed), "feed_quarantine": staging.quarantine(feed)})
-    return snapshots.read_current(spark, out_dir, ["staging_raw_data"])["staging_raw_data"]
+    return _publish_staging(spark, _feed(spark, tables_dir), out_dir)
+
+
+def feed_csv_ingest(spark: SparkSession, files: str | list[str], out_dir: str | None = None) -> DataFrame:
+    """``feed_ingest`` of the delivered CSV files that ``files`` names (files, folders or globs).
+
+    Columns are found by each file's header. A file without a required column
+    is refused before anything is staged.
+    """
+    return _publish_staging(spark, read_feed_csv(spark, files), out_dir)
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

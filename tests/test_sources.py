@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from hearthline import jobs
 from hearthline import schema as S
 from hearthline.plans import staging
 from hearthline.sources import snapshots
@@ -43,6 +44,22 @@ def test_csv_feed_binds_by_name_and_numbers_lines(spark, tmp_path):
     assert staged[8].state_code == "NJ" and str(staged[8].asking_price) == "1000.00"
 
 
+def test_csv_ingest_keeps_text_whole_and_refuses_a_short_header(spark, tmp_path):
+    # A made-up line with a line break, quotes, a backslash and padding, and a column nobody knows.
+    given = {"raw_id": "7", "property_address": '" 1 ""Main""\nSt\\ "', "zip_code": "07302", "bedrooms": "2", "bathrooms": "1",
+             "sqft": "900", "transaction_date": "2024-01-01", "status": "Active", "color": "red"}
+    header = "color," + HEADER_A
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    (drop / "feed_001.csv").write_text(header + "\n" + _line(given, header) + "\n")
+    (row,) = jobs.feed_csv_ingest(spark, str(drop), str(tmp_path / "out")).collect()
+    assert (row.property_address, row.zip_code) == (' 1 "Main"\nSt\\ ', "07302")
+    (drop / "feed_002.csv").write_text("raw_id,status\n8,Active\n")
+    with pytest.raises(ValueError, match="lack required columns"):
+        jobs.feed_csv_ingest(spark, str(drop), str(tmp_path / "refused"))
+    assert not (tmp_path / "refused").exists()
+
+
 def test_snapshot_is_invisible_until_published(spark, tmp_path):
     root = str(tmp_path / "wh")
     table = spark.createDataFrame([(1, "a")], "id long, name string")
