@@ -21,7 +21,7 @@ from hearthline.plans import load as L
 from hearthline.plans import merges as G
 from hearthline.plans import insights as X
 from hearthline.plans import pricing as P
-from hearthline.plans import reports, staging
+from hearthline.plans import reports, schools, staging
 from hearthline.plans import warehouse as W
 from hearthline.sources import snapshots
 from hearthline.session import prepare_for_feed_plans, work_dir
@@ -194,6 +194,21 @@ def load_schools(spark: SparkSession, tables_dir: str) -> DataFrame:
         "school_name", "zip_code", "school_level", "rating")
 
 
+def load_schools_seeded(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load the school directory and link every loaded property; return the schools with their numbers of properties.
+
+    With an existing warehouse folder of schools in ``root``, only what it lacks is added.
+    """
+    names = ["school_districts", "schools", "property_schools"]
+    root = root or work_dir(spark, "schools")
+    stored = snapshots.read_current(spark, root, names) if snapshots.current_snapshot(spark, root) else None
+    load = _natural(spark, tables_dir)
+    snapshots.write_snapshot(spark, root, schools.load_directory(
+        read_table(spark, tables_dir, "school_directory"), load.zip_codes, load.properties, stored))
+    loaded = snapshots.read_current(spark, root, names)
+    return schools.linked_schools(loaded["schools"], loaded["property_schools"])
+
+
 def load_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _natural(spark, tables_dir).agents.select(
         "email", "first_name", "last_name", "phone", "office_name")
