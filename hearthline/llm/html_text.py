@@ -9,8 +9,8 @@ the like are never text, and plain paragraphs of an article always are.
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -117,31 +117,41 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
 
 
 def site_styles(pages: DataFrame) -> DataFrame:
-    """How often each style of a host shows each content: (host, style, content, n)."""
+    """On how many different pages each style of a host shows each content: (host, style, content, n).
+
+    Pages of a host with equal blocks count once, as copies of a page say
+    nothing about what its site repeats.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: Counter = Counter()
+            pages_seen, rows = set(), []
             for host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                blocks = page_blocks(html.decode("utf-8", "replace"))
+                page = hashlib.blake2b(repr(blocks).encode("utf-8", "replace"), digest_size=16).digest()
+                if (host, page) in pages_seen:
+                    continue
+                pages_seen.add((host, page))
                 shown: dict[str, list[str]] = {}
-                for style, text in page_blocks(html.decode("utf-8", "replace")):
+                for style, text in blocks:
                     if style:
                         shown.setdefault(style, []).append(text)
-                seen.update((host, style, "\n".join(texts)) for style, texts in shown.items())
-            columns = list(zip(*(k for k in seen), strict=True)) or [[], [], []]
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c, pa.string()) for c in columns), pa.array(list(seen.values()), pa.int64())],
-                ["host", "style", "content", "n"])
+                rows += [(host, page, style, "\n".join(texts)) for style, texts in shown.items()]
+            columns = list(zip(*rows, strict=True)) or [[], [], [], []]
+            types = (pa.string(), pa.binary(), pa.string(), pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                                             ["host", "page", "style", "content"])
 
     host, _ = url_parts(F.col("url"))
-    return (pages.select(host.alias("host"), text_bytes("html").alias("html")).mapInArrow(run, "host string, style string, content string, n long")
-            .groupBy("host", "style", F.xxhash64("content").alias("content")).agg(F.sum("n").alias("n")))
+    return (pages.select(host.alias("host"), text_bytes("html").alias("html")).mapInArrow(run, "host string, page binary, style string, content string")
+            .select("host", "page", "style", F.xxhash64("content").alias("content")).distinct()
+            .groupBy("host", "style", "content").agg(F.count(F.lit(1)).alias("n")))
 
 
 def template_styles(styles: DataFrame, min_pages: int = MIN_PAGES, low: float = LOW_ENTROPY) -> DataFrame:
     """(host, styles): the styles of each host whose importance is low.
 
     The importance of a style is the entropy of its contents over its pages,
-    as a share of the entropy of all-different pages. Styles of fewer than
+    as a share of the entropy of all-different pages; copies of a page count once. Styles of fewer than
     ``min_pages`` pages are never judged.
     """
     total = F.sum("n")

@@ -202,6 +202,16 @@ def test_main_text_of_pages(spark):
     assert got == Counter(wanted)
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    # Invented sites: one of copies only, and one where most pages are copies.
+    page = "<body><div class=top>Welcome to our site</div><div class=text>{}</div>"
+    rows = [(i, f"http://copies.test/{i}", "<article><div class=entry-content><p>Same story</div></article>") for i in range(9)]
+    rows += [(100 + i, f"http://mixed.test/{i}", page.format("Same story" if i < 90 else f"Story {i}")) for i in range(100)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    got = {r.page_id: r.text for r in html_text.extract_text(frame).collect()}
+    assert got == {i: f"Story {i - 100}" if i >= 190 else "Same story" for i, *_ in rows}
+
+
 def levenshtein(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
