@@ -24,7 +24,7 @@ from hearthline.llm.url_filter import url_parts
 # Elements that hold no main text.
 NOISE_TAGS = frozenset("""
 head title script style noscript template nav footer aside form button select textarea iframe
-object svg math canvas audio video menu dialog
+object svg canvas audio video menu dialog annotation annotation-xml
 """.split())
 # Words in class, id or role that mark such a branch.
 NOISE_WORDS = frozenset("""
@@ -37,6 +37,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 INLINE_TAGS = frozenset("""
 a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike
 strong sub sup time tt u var
+math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot mstyle merror mpadded mphantom msub msup msubsup munder
+mover munderover mmultiscripts mprescripts mtable mtr mtd maction
 """.split())
 TEXT_TAGS = INLINE_TAGS | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption hgroup".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
@@ -76,9 +78,12 @@ class _Page(HTMLParser):
                 self.open.pop()
         _, path, noise, article = self._state()
         given = dict(attrs)
-        marks = re.findall(r"[a-z]+", " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower())
+        words_of = lambda *names: re.findall(r"[a-z]+", " ".join(given.get(k) or "" for k in names).lower())
+        words = marks = words_of("class", "id", "role")
+        if article or tag in ARTICLE_TAGS:  # ids in an article are often made from its headings
+            words = [*words_of("class", "role"), (given.get("id") or "").strip().lower()]
         noise = (noise or tag in NOISE_TAGS or tag == "header" and not article or "hidden" in given
-                 or not NOISE_WORDS.isdisjoint(marks) and tag not in ("html", "body"))
+                 or not NOISE_WORDS.isdisjoint(words) and tag not in ("html", "body"))
         plain = tag in TEXT_TAGS and not marks
         style = path if plain and article else f"{path}/{'.'.join([tag, *marks])}" if tag not in INLINE_TAGS else path
         self.open.append((tag, style, noise, (article or tag in ARTICLE_TAGS) and not noise))

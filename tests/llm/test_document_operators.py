@@ -212,6 +212,12 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert got == {i: f"Story {i - 100}" if i >= 190 else "Same story" for i, *_ in rows}
 
 
+def test_articles_keep_sections_named_after_headings_and_formulas():
+    page = """<article id="search-algorithms"><h2 id="social-history">One</h2><section id="related-work"><p>two</p></section>
+<p>where <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds</p><div id="comments">no</div><div class="share-box">no</div></article>"""
+    assert [text for _, text in html_text.page_blocks(page)] == ["One", "two", "where x=2 holds"]
+
+
 def levenshtein(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
