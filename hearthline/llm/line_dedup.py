@@ -1,18 +1,18 @@
-"""Near-duplicate lines by a segment-partition edit join.
-
-A line is cut into one segment more than the edits allowed, so a line within
-that many edits holds at least one of its segments unchanged, at nearly the
-same place. Lines therefore meet by the hashes of a few substrings that depend
-on both lengths. Substrings that only one line has are dropped right after a
-map-side aggregate. Pairs whose letters differ too much never leave the join,
-and the others are checked by a banded bit-parallel edit distance. All of it is
-built from SQL functions.
+"""Near-duplicate lines by an edit join.
+
+One edit is allowed for every 20 characters of the shorter line. A short line is
+cut into one segment more than the edits allowed, so a line within that many
+edits holds at least one of its segments unchanged, at nearly the same place.
+The places to look at grow with the cube of the edits, so longer lines meet in
+another way: edits that rare leave a run of characters unchanged, and of every
+run that long the substring with the lowest hash is a key. Pairs whose letters
+differ too much are dropped, and the others are checked by their edit distance.
+All of it is built from SQL functions.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,15 +21,20 @@ from hearthline.llm.storage import written
 from hearthline.plans.insights import connected_components
 from hearthline.session import work_dir
 
-MOST_EDITS = 2
+# Lines with at most so many edits allowed meet by segments.
+SEGMENT_EDITS = 2
 # One edit is allowed for every so many characters of the shorter line.
 EDIT_CHARS = 20
 # UTF-32 has a fixed number of bytes for each character.
 LETTER_BYTES = 4
+# From each of these lengths of the shorter line on, the edits allowed leave a run of so many characters unchanged.
+UNCHANGED_RUNS = ((60, 15), (180, 18))
+KEY_CHARS = 10
+COUNTED_LETTERS = "etaoinsrhldcumgb"
 
 
-def edits_allowed(length: Column, most: int = MOST_EDITS) -> Column:
-    return F.least(F.lit(most), F.floor(length / EDIT_CHARS)).cast("int")
+def edits_allowed(length: Column) -> Column:
+    return F.floor(length / EDIT_CHARS).cast("int")
 
 
 def _meeting_places(most: int) -> Column:
@@ -46,8 +51,8 @@ def _meeting_places(most: int) -> Column:
         for i in range(edits + 1) for shift in range(-i, i + 1) if abs(shift - longer_by) <= edits - i])
 
 
-def substring_keys(texts: DataFrame, most: int = MOST_EDITS) -> DataFrame:
-    """(line_key, key, own) of the substrings under which near lines meet.
+def substring_keys(texts: DataFrame, most: int = SEGMENT_EDITS) -> DataFrame:
+    """(line_key, key, own) of the substrings under which near lines meet, where at most ``most`` edits are allowed.
 
     ``own`` marks a line's own segments, under which longer lines find it. The
     places are rows and not expressions of one projection, as the JVM never
@@ -57,7 +62,7 @@ def substring_keys(texts: DataFrame, most: int = MOST_EDITS) -> DataFrame:
     found = (texts.select("line_key", F.encode("line", "UTF-32").alias("letters"))
              .select("line_key", "letters", F.explode(_meeting_places(most)).alias("at")).select("line_key", "letters", "at.*")
              .withColumn("shorter", (F.octet_length("letters") / LETTER_BYTES).cast("int") - F.col("longer_by"))
-             .filter(edits_allowed(F.col("shorter"), most) == F.col("edits")))
+             .filter(edits_allowed(F.col("shorter")) == F.col("edits")))
     start = lambda number: F.floor(F.col("shorter") * number / (F.col("edits") + 1)).cast("int")
     begin, end = start(F.col("number")), start(F.col("number") + 1)
     segment = F.substring("letters", (begin + F.col("shift")) * LETTER_BYTES + 1, (end - begin) * LETTER_BYTES)
@@ -71,52 +76,49 @@ def letter_parity(line: Column) -> Column:
         F.when(c == "", F.lit(0).cast("long")).otherwise(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c) % 64))))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+def run_keys(texts: DataFrame, run: int, first: int, end: int | None) -> DataFrame:
+    """(line_key, key, at, length): the lowest hash of each ``run`` characters, where it changes.
 
-
-def edit_distance(longer: Column, shorter: Column, most: int = MOST_EDITS) -> Column:
-    """Levenshtein distance where it is at most ``most``, else a larger number.
-
-    The lines are arrays of characters whose lengths differ by at most ``most``.
-    The cells around the diagonal of each column are bits of one number: where
-    the distance rises (``up``) or falls (``down``) from one row to the next.
-    The distance itself is followed down the band's edge to the last row, and
-    then along that row.
+    Lines that share such a run share a key, at places that differ by the
+    shift of the run and less than ``run``. Short hashes will do, as substrings of
+    ``KEY_CHARS`` repeat more often than they collide. Only lines that can be near one of
+    ``first`` to ``end`` characters are read. Lengths of each doubling have keys of their own.
     """
-    width = 2 * most + 2
-    full, edge = (1 << width) - 1, 1 << (width - 1)
-    bits = lambda value: F.bitwise_not(value).bitwiseAND(full)
-    rows = F.size(longer)
-
-    def column(state: Column, at: Column) -> Column:
-        letter = F.get(shorter, at)
-        equal = F.lit(0)
-        for b in range(width):
-            equal += F.when(F.get(longer, at + (most + 1 - width + b)) == letter, 1 << b).otherwise(0)
-        up, down = state["up"], state["down"]
-        below = at - (rows - most)  # from 0 on once the band's edge has left the last row
-
-        def moves(flat: Column) -> Column:
-            rise = down.bitwiseOR(bits(flat.bitwiseOR(up)))
-            return _let(F.struct(rise.alias("rise"), flat.bitwiseAND(up).alias("fall")), lambda m: ends(flat, m["rise"], m["fall"]))
-
-        def ends(flat: Column, rise: Column, fall: Column) -> Column:
-            has = lambda value: F.get(F.array(*[F.shiftright(value, width - 2 - i).bitwiseAND(1) for i in range(most + 1)]), below)
-            change = F.when(below < 0, F.when(flat.bitwiseAND(edge) == 0, 1).otherwise(0)).otherwise(has(rise) - has(fall))
-            next_flat = F.shiftright(flat, 1)
-            return F.struct(fall.bitwiseOR(bits(next_flat.bitwiseOR(rise))).alias("up"), next_flat.bitwiseAND(rise).alias("down"),
-                            (state["distance"] + change).alias("distance"))
-
-        return _let(equal, lambda e: _let(
-            (e.bitwiseAND(up) + up).bitwiseAND(full).bitwiseXOR(up).bitwiseOR(e).bitwiseOR(down), moves))
-
-    # The distance can fall by ``most`` on the last row, and no further.
-    lost = 2 * most
-    start = F.struct(F.lit(full - (1 << (width - most - 1)) + 1).alias("up"), F.lit(0).alias("down"), F.lit(most).alias("distance"))
-    return F.aggregate(F.sequence(F.lit(0), F.size(shorter) - 1), start,
-                       lambda state, at: F.when(state["distance"] > lost, state).otherwise(column(state, at)), lambda s: s["distance"])
+    length = F.length("line")
+    shortest = F.floor(length * EDIT_CHARS / (EDIT_CHARS + 1))
+    doubling = lambda n: F.floor(F.log2(F.greatest(n, F.lit(first)) / first)).cast("int")
+    near = texts.filter((length >= first) & (F.lit(True) if end is None else shortest < end))
+    spread = near.select("line_key", F.encode("line", "UTF-32").alias("letters"), length.alias("length"),
+                         F.array_distinct(F.array(doubling(length), doubling(shortest))).alias("sizes"))
+    starts = spread.select("line_key", "letters", "length", "sizes", F.explode(F.sequence(F.lit(0), F.col("length") - run)).alias("at"))
+    hashed = [F.hash(F.substring("letters", (F.col("at") + i) * LETTER_BYTES + 1, F.lit(KEY_CHARS * LETTER_BYTES)))
+              for i in range(-1, run - KEY_CHARS + 1)]
+    changed = (F.col("at") == 0) | (F.least(hashed[0], hashed[-1]) <= F.least(*hashed[1:-1]))
+    return (starts.filter(changed).select("line_key", "length", "at", F.least(*hashed[1:]).alias("lowest"), F.explode("sizes").alias("size"))
+            .select("line_key", F.hash("lowest", "size").alias("key"), "at", "length"))
+
+
+def _long_pairs(texts: DataFrame) -> DataFrame:
+    """(a, b) of the longer lines that share a key at nearly the same place and have nearly the same letters."""
+    ends = [first for first, _ in UNCHANGED_RUNS[1:]] + [None]
+    pairs = None
+    for (first, run), end in zip(UNCHANGED_RUNS, ends, strict=True):
+        keys = run_keys(texts, run, first, end)
+        a, b = keys.alias("a"), keys.alias("b")
+        allowed = edits_allowed(F.least("a.length", "b.length"))
+        near = ((F.col("a.line_key") < F.col("b.line_key")) & (F.abs(F.col("a.length") - F.col("b.length")) <= allowed)
+                & (F.abs(F.col("a.at") - F.col("b.at")) <= allowed + run))
+        met = a.join(b, (F.col("a.key") == F.col("b.key")) & near).select(F.col("a.line_key").alias("a"), F.col("b.line_key").alias("b"))
+        pairs = met if pairs is None else pairs.union(met)
+    pairs = written(pairs.distinct(), "long-line-pairs")
+    counts = written(texts.filter(F.length("line") >= UNCHANGED_RUNS[0][0]).select(
+        "line_key", F.length("line").alias("length"),
+        *[(F.length("line") - F.length(F.replace("line", F.lit(c), F.lit("")))).alias(c) for c in COUNTED_LETTERS]), "letter-counts")
+    side = lambda name: counts.select(F.col("line_key").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("length", *COUNTED_LETTERS)])
+    # An edit changes the numbers of two letters at most.
+    differ = sum((F.abs(F.col(f"{c}_a") - F.col(f"{c}_b")) for c in COUNTED_LETTERS), F.lit(0))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .filter(differ <= 2 * edits_allowed(F.least("length_a", "length_b"))).select("a", "b"))
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -136,17 +138,18 @@ def _bucketed_texts(lines: DataFrame) -> str:
     return name
 
 
-def similar_lines(docs: DataFrame, most: int = MOST_EDITS) -> DataFrame:
+def similar_lines(docs: DataFrame) -> DataFrame:
     """(a, b): keys of different lines within the edits allowed for the shorter one."""
     spark = docs.sparkSession
     name = _bucketed_texts(document_lines(docs).filter(F.col("length") >= EDIT_CHARS))
     try:
-        return written(_similar_texts(spark.table(name), most), "similar-lines")
+        return written(_similar_texts(spark.table(name)), "similar-lines")
     finally:
         spark.sql(f"DROP TABLE {name}")
 
 
-def _similar_texts(texts: DataFrame, most: int) -> DataFrame:
+def _short_pairs(texts: DataFrame, most: int = SEGMENT_EDITS) -> DataFrame:
+    """(a, b) of lines that share a segment of the shorter one and have nearly the same letters."""
     found = substring_keys(texts, most)
     # One exchange by key serves both the search for shared keys and the choice of their rows.
     same_key = Window.partitionBy("key")
@@ -159,31 +162,30 @@ def _similar_texts(texts: DataFrame, most: int) -> DataFrame:
     own = known.filter("own").select("key", F.col("line_key").alias("a"), F.col("parity").alias("parity_a"))
     other = known.select(F.col("key").alias("key_b"), F.col("line_key").alias("b"), F.col("parity").alias("parity_b"))
     alike = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 2 * most
-    pairs = written(own.join(other, (F.col("key") == F.col("key_b")) & (F.col("a") != F.col("b")) & alike)
-                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    return (own.join(other, (F.col("key") == F.col("key_b")) & (F.col("a") != F.col("b")) & alike)
+                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def _similar_texts(texts: DataFrame) -> DataFrame:
+    pairs = written(_short_pairs(texts).union(_long_pairs(texts)), "line-pairs")
     side = lambda name: texts.select(F.col("line_key").alias(name), F.col("line").alias(f"line_{name}"))
-    a_longer = F.length("line_a") >= F.length("line_b")
-    allowed = edits_allowed(F.least(F.length("line_a"), F.length("line_b")), most)
-    letters = F.struct(F.split(F.when(a_longer, F.col("line_a")).otherwise(F.col("line_b")), "").alias("longer"),
-                       F.split(F.when(a_longer, F.col("line_b")).otherwise(F.col("line_a")), "").alias("shorter"))
-    near = (F.abs(F.length("line_a") - F.length("line_b")) <= allowed) & (
-        _let(letters, lambda pair: edit_distance(pair["longer"], pair["shorter"], most)) <= allowed)
+    allowed = edits_allowed(F.least(F.length("line_a"), F.length("line_b")))
+    near = F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), allowed) >= 0  # -1 beyond the edits allowed
     return pairs.join(side("a"), "a").join(side("b"), "b").filter(near).select("a", "b")
 
 
-def repeated_lines(docs: DataFrame, most: int = MOST_EDITS) -> DataFrame:
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines of each document that repeat a line elsewhere: (doc_id, lines, repeated).
 
-    Lines are split at line ends. Lines linked by at most ``most`` edits, one
-    for every 20 characters, form a class, and shorter lines only with equal
-    ones. The class's first line, by doc_id and place, is the original;
+    Lines are split at line ends. Lines linked by at most one edit for every
+    20 characters form a class, and shorter lines only with equal ones. The class's first line, by doc_id and place, is the original;
     ``repeated`` holds the numbers, from 0, of the others, in order. Blank lines
     are neither counted nor repeated. Every doc_id gives one result row, null
     included, so rows that repeat an id count as one document; null and empty
     texts have no lines. Other columns of ``docs`` are not read.
     """
     places = written(document_lines(docs).select("doc_id", "line_no", "line_key"), "line-places")
-    links = connected_components(similar_lines(docs, most))
+    links = connected_components(similar_lines(docs))
     firsts = (places.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"))
               .join(links.withColumnRenamed("node", "line_key"), "line_key", "left").withColumn("label", F.coalesce("label", "line_key")))
     firsts = written(firsts, "first-places")
@@ -199,9 +201,9 @@ def repeated_lines(docs: DataFrame, most: int = MOST_EDITS) -> DataFrame:
                     F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated")))
 
 
-def without_repeated_lines(docs: DataFrame, most: int = MOST_EDITS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated lines taken out of each text; rows without any are unchanged."""
-    again = repeated_lines(docs, most).filter(F.size("repeated") > 0).select(
+    again = repeated_lines(docs).filter(F.size("repeated") > 0).select(
         F.col("doc_id").alias("_repeated_in"), F.col("repeated").alias("_repeated_lines"))
     lines = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_repeated_lines", i))
     text = F.when(F.col("_repeated_lines").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))

@@ -242,7 +242,30 @@ def test_similar_lines_match_all_pairs(spark):
     keys = {r.line_key: r.line for r in line_dedup.document_lines(frame).collect()}
     found = {frozenset((keys[r.a], keys[r.b])) for r in line_dedup.similar_lines(frame).collect()}
     assert found == {frozenset((a, b)) for i, a in enumerate(lines) for b in lines[:i]
-                     if levenshtein(a, b) <= min(2, min(len(a), len(b)) // 20)}
+                     if levenshtein(a, b) <= min(len(a), len(b)) // 20}
+
+
+def test_similar_long_lines_match_all_pairs(spark):
+    # Invented lines, each with copies at and just beyond one edit for every 20 characters, evenly spread or anywhere.
+    rng = random.Random(8)
+    lines = []
+    for length in (60, 79, 100, 178, 185, 240, 361, 400):
+        line = "".join(rng.choice("abcdefgh é") for _ in range(length - 1)) + "."
+        lines.append(line)
+        for edits, even in ((length // 20, True), (length // 40, False), (length // 20 + 2, True)):
+            edited = list(line)
+            for i in range(edits):
+                at = (i + 1) * length // (edits + 1) if even else rng.randrange(length)
+                edited[at] = rng.choice(("X", "XY", "")) if not even else "X"
+            lines.append("".join(edited))
+    lines.append("-" * 200)
+    lines.append("-" * 150 + "x" + "-" * 52)
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    keys = {r.line_key: r.line for r in line_dedup.document_lines(frame).collect()}
+    found = {frozenset((keys[r.a], keys[r.b])) for r in line_dedup.similar_lines(frame).collect()}
+    wanted = {frozenset((a, b)) for i, a in enumerate(lines) for b in lines[:i] if abs(len(a) - len(b)) <= min(len(a), len(b)) // 20
+              and levenshtein(a, b) <= min(len(a), len(b)) // 20}
+    assert found == wanted and len(wanted) > 16
 
 
 def test_repeated_lines_of_odd_documents(spark):
