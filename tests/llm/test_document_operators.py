@@ -165,6 +165,17 @@ def test_url_rules_and_learnt_templates(spark):
     assert verdicts["/spam/", True, "block"] == 1 and verdicts["/news/", True, "allow"] == 60
 
 
+def test_templates_learn_from_labelled_pages_alone(spark):
+    # Invented sites: a section of which a third is labelled, and a blocked folder beside clean pages.
+    urls = [f"http://part.test/spam/{i}" for i in range(60)] + [f"http://folder.test/de/{i}" for i in range(15)]
+    urls += [f"http://folder.test/{name}/{i}" for name in ("about", "team") for i in range(5)]
+    rules = [("block", "part.test", "/spam/1"), ("block", "part.test", "/spam/2"), ("block", "folder.test", "/de/")]
+    frame = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = Counter((r.host, r.rule is None, r.verdict) for r in url_filter.judge_urls(frame, rules).collect())
+    assert judged == {("part.test", False, "block"): 22, ("part.test", True, "block"): 38,
+                      ("folder.test", False, "block"): 15, ("folder.test", True, "allow"): 10}
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, no_docs):
     rows = sharding.shard_documents(docs, 4).collect()
     assert len(rows) == docs.count() and sharding.shard_documents(no_docs, 4).count() == 0
