@@ -169,29 +169,31 @@ def _better_swap(low: list[int], high: list[int], room: int, length) -> tuple[li
 
 
 def local_search(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
-    """Empty the least full bins into the others while the bins outnumber the least possible."""
+    """Exchange items between bins with room, always towards the fuller one, while the bins outnumber the least possible.
+
+    Every exchange raises the sum of squared loads. The search ends when none is left that does.
+    """
     length = lengths.tolist().__getitem__
     least = -(-int(lengths.sum()) // capacity)
-    load = lambda b: sum(map(length, b))
-    bins = sorted(bins, key=load)
-    while len(bins) > least:
-        low, others = bins[0], bins[1:]
-        trial = [list(b) for b in others if load(b) < capacity]
-        full = [b for b in others if load(b) == capacity]
-        low, moved = list(low), True
-        while low and moved:
-            moved = False
-            for high in sorted(trial, key=load, reverse=True):
-                room = capacity - load(high)
-                if room and low and (swap := _better_swap(low, high, room, length)):
+    bins = [list(b) for b in bins]
+    load = [sum(map(length, b)) for b in bins]
+    count, moved = len(bins), True
+    while moved and count > least:
+        moved = False
+        loose = sorted((b for b in range(len(bins)) if 0 < load[b] < capacity), key=load.__getitem__)
+        for low in loose:
+            for high in reversed(loose):
+                if load[low] and high != low and load[low] <= load[high] < capacity and (
+                        swap := _better_swap(bins[low], bins[high], capacity - load[high], length)):
                     out, back = swap
-                    low[:] = [i for i in low if i not in out] + back
-                    high[:] = [i for i in high if i not in back] + out
-                    moved = True
-        bins = sorted(([low] if low else []) + trial + full, key=load)
-        if low:
-            break
-    return bins
+                    bins[low] = [i for i in bins[low] if i not in out] + back
+                    bins[high] = [i for i in bins[high] if i not in back] + out
+                    gain = sum(map(length, out)) - sum(map(length, back))
+                    load[low], load[high], moved = load[low] - gain, load[high] + gain, True
+            count -= not load[low]
+            if count == least:
+                break
+    return [b for b in bins if b]
 
 
 def pack(lengths: np.ndarray, capacity: int = CAPACITY) -> list[list[int]]:

@@ -343,6 +343,11 @@ def test_local_search_empties_bins():
     assert len(swapped) == 2
 
 
+def test_local_search_swaps_between_all_loose_bins():
+    packed = packing.pack(np.array([29, 36, 50, 33, 24, 52, 50, 24]), 100)
+    assert sorted(i for b in packed for i in b) == list(range(8)) and len(packed) == 3
+
+
 def test_mix_follows_targets(docs, no_docs, spark):
     rows = mixing.mix_sources(docs, block_words=4).collect()
     sizes = Counter()
