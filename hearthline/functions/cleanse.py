@@ -15,6 +15,8 @@ _OUTER_SPACE = r"(?U)^\s+|\s+$"
 # A plain decimal number: optional sign, digits with an optional point, and
 # an optional exponent. No grouping, underscores, NaN or infinity.
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# An exponent of six digits or more, after its sign and leading zeros.
+_HUGE_EXPONENT = r"[eE]([+-]?)0*[1-9][0-9]{5,}$"
 # Optionally signed digits.
 _INTEGER = r"^[+-]?[0-9]+$"
 # An ISO calendar date, yyyy-MM-dd.
@@ -62,13 +64,13 @@ def is_number_text(c: Column) -> Column:
 def _decimal(text: Column, type_name: str) -> Column:
     """Number text as a decimal; NULL when it does not fit.
 
-    A number whose exponent outweighs its digits is 0 at any scale used here.
-    It is recognised from its text, because casting it can exhaust memory.
+    Casting an exponent of many digits can exhaust memory. Any of six or more
+    becomes 99999, which also gives 0 or NULL for text of a sane length. This
+    is one expression of few operations on purpose: validation evaluates it
+    for many columns, and the JVM doesn't compile a generated method that
+    grows too long.
     """
-    power = F.regexp_extract(text, "[eE]-0*([0-9]+)$", 1)
-    tiny = (F.length(power) > 9) | (power.try_cast("long") > F.length(text) + 38)
-    # The cast sees a plain zero in place of such text, even if evaluated early.
-    return F.when(F.coalesce(tiny, F.lit(False)), F.lit("0")).otherwise(text).try_cast(type_name)
+    return F.regexp_replace(text, _HUGE_EXPONENT, "e$199999").try_cast(type_name)
 
 
 def clean_price(c: Column | str) -> Column:
