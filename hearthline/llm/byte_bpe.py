@@ -26,8 +26,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NO_RANK = np.iinfo(np.int32).max
 WIDEST_ROW = 512
 MATRIX_CELLS = 1 << 21
-CACHED_PIECES = 1 << 19
+CACHED_PIECES = 1 << 18
 STEP_CHARACTERS = 1 << 20
+STEP_ROWS = 500
 
 
 def read_ranks(file_text: str) -> dict[bytes, int]:
@@ -75,12 +76,11 @@ class PairRanks:
         return found
 
 
-class Codec:
-    """Encodes and decodes with one rank file; encoded pieces are kept while there is room."""
+class Encoder:
+    """Encodes with one rank file; encoded pieces are kept while there is room."""
 
     def __init__(self, file_text: str, pattern: str = SPLIT_PATTERN) -> None:
         self.ranks = read_ranks(file_text)
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.pairs = PairRanks(self.ranks)
         self.split = regex.compile(pattern)
@@ -191,15 +191,27 @@ class Codec:
             self.learn(set().union(*group))
             yield from map(self._joined, group)
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that the ids spell."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<i4").tolist()))
+
+@lru_cache(maxsize=1)
+def encoder(file_text: str, pattern: str) -> Encoder:
+    """The encoder of this worker, kept from task to task."""
+    return Encoder(file_text, pattern)
 
 
 @lru_cache(maxsize=1)
-def codec(file_text: str, pattern: str) -> Codec:
-    """The codec of this worker, kept from task to task."""
-    return Codec(file_text, pattern)
+def token_spellings(file_text: str) -> dict[int, bytes]:
+    """The bytes of each token id."""
+    return {rank: token for token, rank in read_ranks(file_text).items()}
+
+
+def decode(ids: bytes, spellings: dict[int, bytes]) -> bytes:
+    """The bytes that little-endian 32-bit token ids spell."""
+    return b"".join(map(spellings.__getitem__, np.frombuffer(ids, "<i4").tolist()))
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of few, so that a worker holds few texts in several forms at once."""
+    return (batch.slice(start, STEP_ROWS) for batch in batches for start in range(0, batch.num_rows, STEP_ROWS))
 
 
 def encode_texts(docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -210,8 +222,8 @@ def encode_texts(docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN) -> D
     every input row gives one result row; other columns of ``docs`` are not read.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(ranks, pattern)
-        for batch in batches:
+        own = encoder(ranks, pattern)
+        for batch in small_batches(batches):
             texts = [text.decode("utf-8", "replace") for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own.encode(texts), pa.binary())], ["doc_id", "ids"])
 
@@ -221,9 +233,9 @@ def encode_texts(docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN) -> D
 def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
     """(doc_id, ids, decoded): the bytes that each row's ``ids`` spell; null ids spell null."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(ranks, SPLIT_PATTERN)
-        for batch in batches:
-            spelt = [None if ids is None else own.decode(ids) for ids in batch.column(1).to_pylist()]
+        spellings = token_spellings(ranks)
+        for batch in small_batches(batches):
+            spelt = [None if ids is None else decode(ids, spellings) for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spelt, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(
