@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline import schema as S
+from hearthline.operators import deletes as D
 from hearthline.plans import audit as A
 from hearthline.plans import comparables
 from hearthline.plans import load as L
@@ -527,6 +528,38 @@ def delete_set_null(spark: SparkSession, tables_dir: str, root: str | None = Non
     return affected
 
 
+def delete_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What deleting each single row of the report tables would do; nothing is changed.
+
+    One row per row of the eleven tables: the tables whose rows forbid the
+    delete, the number of rows that would go, and of rows that would lose a reference.
+    """
+    tables = read_snapshot_tables(spark, tables_dir)
+    requests = D.all_rows(tables).select(F.struct("table_name", "row_id").alias("request"), "table_name", "row_id")
+    return D.plan_deletes(tables, S.SNAPSHOT_REFERENCES, requests).judged().select("request.*", "blocked_by", "deleted_rows", "cleared_rows")
+
+
+def delete_rows(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """Delete rows (table_name, row_id) of any tables of the warehouse under ``root``, all or none.
+
+    Returns one row: the tables whose rows forbid it (then nothing is published),
+    and the numbers of deleted rows and of rows that lost a reference. Only
+    changed tables are written. If another job publishes first, the request is
+    judged again on what it published.
+    """
+    def attempt() -> DataFrame:
+        base = snapshots.current_version(spark, root)
+        tables = base.read(spark, root, S.WAREHOUSE_TABLES)
+        plan = D.plan_deletes(tables, S.WAREHOUSE_REFERENCES, rows.select(F.lit(1).alias("request"), "table_name", "row_id"))
+        verdict = plan.judged().drop("request")
+        outcome = verdict.collect()
+        if outcome and not outcome[0].blocked_by:
+            snapshots.write_snapshot(spark, root, D.apply_plan(tables, plan), base)
+        return spark.createDataFrame(outcome, verdict.schema)
+
+    return snapshots.retry_conflicts(attempt)
+
+
 # --- approximate summaries, identities and prices -------------------------------------
 
 def approx_buyer_reach(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,10 @@ from __future__ import annotations
 
 from pyspark.sql.types import StructType
 
+# What deleting a parent row does to the rows that refer to it: they forbid it,
+# go with it, or lose the reference.
+RESTRICT, CASCADE, SET_NULL = "restrict", "cascade", "set_null"
+
 # ---------------------------------------------------------------------------
 # Raw feed and staging
 # ---------------------------------------------------------------------------
@@ -157,24 +161,24 @@ SNAPSHOT_NATURAL_KEYS = {
     "school_links": ["property_id", "school_id"],
 }
 
-# (child table, child column, parent table); the parent column is the
-# parent's first column.
+# (child table, child column, parent table, delete rule); the parent column is
+# the parent's first column.
 SNAPSHOT_REFERENCES = [
-    ("offices", "city_id", "cities"),
-    ("homes", "city_id", "cities"),
-    ("agents", "office_id", "offices"),
-    ("client_accounts", "assigned_agent_id", "agents"),
-    ("listings", "agent_id", "agents"),
-    ("deals", "closing_agent_id", "agents"),
-    ("open_houses", "agent_id", "agents"),
-    ("listings", "seller_client_id", "client_accounts"),
-    ("deals", "buyer_client_id", "client_accounts"),
-    ("listings", "property_id", "homes"),
-    ("school_links", "property_id", "homes"),
-    ("deals", "listing_id", "listings"),
-    ("open_houses", "listing_id", "listings"),
-    ("revenues", "transaction_id", "deals"),
-    ("expenses", "transaction_id", "deals"),
+    ("offices", "city_id", "cities", RESTRICT),
+    ("homes", "city_id", "cities", RESTRICT),
+    ("agents", "office_id", "offices", RESTRICT),
+    ("client_accounts", "assigned_agent_id", "agents", SET_NULL),
+    ("listings", "agent_id", "agents", RESTRICT),
+    ("deals", "closing_agent_id", "agents", RESTRICT),
+    ("open_houses", "agent_id", "agents", CASCADE),
+    ("listings", "seller_client_id", "client_accounts", RESTRICT),
+    ("deals", "buyer_client_id", "client_accounts", RESTRICT),
+    ("listings", "property_id", "homes", RESTRICT),
+    ("school_links", "property_id", "homes", CASCADE),
+    ("deals", "listing_id", "listings", RESTRICT),
+    ("open_houses", "listing_id", "listings", CASCADE),
+    ("revenues", "transaction_id", "deals", CASCADE),
+    ("expenses", "transaction_id", "deals", CASCADE),
 ]
 
 # Column defaults of the schema, used when a batch omits the column.
@@ -296,48 +300,48 @@ WAREHOUSE_NATURAL_KEYS = {
     "property_school_proximity": [["proximity_id"], ["property_id", "school_id"]],
 }
 
-# (child table, child column, parent table) for the 40 foreign keys.
+# (child table, child column, parent table, delete rule) for the 40 foreign keys.
 WAREHOUSE_REFERENCES = [
-    ("cities", "state_id", "states"),
-    ("zip_codes", "city_id", "cities"),
-    ("neighborhoods", "city_id", "cities"),
-    ("offices", "city_id", "cities"),
-    ("offices", "zip_code_id", "zip_codes"),
-    ("agents", "office_id", "offices"),
-    ("clients", "assigned_agent_id", "agents"),
-    ("client_agent_assignments", "client_id", "clients"),
-    ("client_agent_assignments", "agent_id", "agents"),
-    ("client_agent_assignments", "service_type_id", "service_types"),
-    ("properties", "neighborhood_id", "neighborhoods"),
-    ("properties", "zip_code_id", "zip_codes"),
-    ("properties", "property_type_id", "property_types"),
-    ("property_features", "property_id", "properties"),
-    ("listings", "property_id", "properties"),
-    ("listings", "seller_client_id", "clients"),
-    ("listings", "agent_id", "agents"),
-    ("listings", "service_type_id", "service_types"),
-    ("transactions", "listing_id", "listings"),
-    ("transactions", "buyer_client_id", "clients"),
-    ("transactions", "closing_agent_id", "agents"),
-    ("transaction_participants", "transaction_id", "transactions"),
-    ("transaction_participants", "client_id", "clients"),
-    ("revenues", "transaction_id", "transactions"),
-    ("expenses", "transaction_id", "transactions"),
-    ("expenses", "category_id", "expense_categories"),
-    ("appointments", "client_id", "clients"),
-    ("appointments", "agent_id", "agents"),
-    ("appointments", "listing_id", "listings"),
-    ("open_houses", "listing_id", "listings"),
-    ("open_houses", "agent_id", "agents"),
-    ("open_house_attendees", "open_house_id", "open_houses"),
-    ("open_house_attendees", "client_id", "clients"),
-    ("school_districts", "city_id", "cities"),
-    ("school_districts", "state_id", "states"),
-    ("schools", "district_id", "school_districts"),
-    ("schools", "city_id", "cities"),
-    ("schools", "zip_code_id", "zip_codes"),
-    ("property_school_proximity", "property_id", "properties"),
-    ("property_school_proximity", "school_id", "schools"),
+    ("cities", "state_id", "states", RESTRICT),
+    ("zip_codes", "city_id", "cities", RESTRICT),
+    ("neighborhoods", "city_id", "cities", RESTRICT),
+    ("offices", "city_id", "cities", RESTRICT),
+    ("offices", "zip_code_id", "zip_codes", RESTRICT),
+    ("agents", "office_id", "offices", RESTRICT),
+    ("clients", "assigned_agent_id", "agents", SET_NULL),
+    ("client_agent_assignments", "client_id", "clients", CASCADE),
+    ("client_agent_assignments", "agent_id", "agents", CASCADE),
+    ("client_agent_assignments", "service_type_id", "service_types", SET_NULL),
+    ("properties", "neighborhood_id", "neighborhoods", RESTRICT),
+    ("properties", "zip_code_id", "zip_codes", RESTRICT),
+    ("properties", "property_type_id", "property_types", RESTRICT),
+    ("property_features", "property_id", "properties", CASCADE),
+    ("listings", "property_id", "properties", RESTRICT),
+    ("listings", "seller_client_id", "clients", RESTRICT),
+    ("listings", "agent_id", "agents", RESTRICT),
+    ("listings", "service_type_id", "service_types", RESTRICT),
+    ("transactions", "listing_id", "listings", RESTRICT),
+    ("transactions", "buyer_client_id", "clients", RESTRICT),
+    ("transactions", "closing_agent_id", "agents", RESTRICT),
+    ("transaction_participants", "transaction_id", "transactions", CASCADE),
+    ("transaction_participants", "client_id", "clients", CASCADE),
+    ("revenues", "transaction_id", "transactions", CASCADE),
+    ("expenses", "transaction_id", "transactions", CASCADE),
+    ("expenses", "category_id", "expense_categories", RESTRICT),
+    ("appointments", "client_id", "clients", CASCADE),
+    ("appointments", "agent_id", "agents", CASCADE),
+    ("appointments", "listing_id", "listings", CASCADE),
+    ("open_houses", "listing_id", "listings", CASCADE),
+    ("open_houses", "agent_id", "agents", CASCADE),
+    ("open_house_attendees", "open_house_id", "open_houses", CASCADE),
+    ("open_house_attendees", "client_id", "clients", CASCADE),
+    ("school_districts", "city_id", "cities", RESTRICT),
+    ("school_districts", "state_id", "states", RESTRICT),
+    ("schools", "district_id", "school_districts", RESTRICT),
+    ("schools", "city_id", "cities", RESTRICT),
+    ("schools", "zip_code_id", "zip_codes", RESTRICT),
+    ("property_school_proximity", "property_id", "properties", CASCADE),
+    ("property_school_proximity", "school_id", "schools", CASCADE),
 ]
 
 
