@@ -92,6 +92,32 @@ def upsert_columns(target: DataFrame, batch: DataFrame, key: Sequence[str],
     return merged.select(*cols, (~is_stored).alias("is_new"))
 
 
+def changed_rows(target: DataFrame, batch: DataFrame, key: str, update: Sequence[str]) -> DataFrame:
+    """The batch rows that a merge by ``key`` would add or whose ``update`` columns it would change; adds ``is_new``.
+
+    ``key`` is unique on both sides. Only stored rows that the batch names meet
+    it, so a small batch never makes the target shuffle.
+    """
+    named = target.join(batch.select(key), key, "left_semi")
+    stored = named.select(key, F.lit(True).alias("_stored"), *[F.col(c).alias(f"_old_{c}") for c in update])
+    changed = F.col("_stored").isNull()
+    for c in update:
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+    return batch.join(stored, key, "left").filter(changed).select(*batch.columns, F.col("_stored").isNull().alias("is_new"))
+
+
+def merge_changes(target: DataFrame, changes: DataFrame, key: str, update: Sequence[str]) -> DataFrame:
+    """The target with the result of :func:`changed_rows` merged in: new rows whole, of others the ``update`` columns."""
+    new = changes.filter("is_new").select(*target.columns)
+    if not update:
+        return target.unionByName(new)
+    values = changes.filter("NOT is_new").select(key, F.struct(*update).alias("_new"))
+    merged = target.join(values, key, "left").select(
+        *[F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in update else F.col(c)
+          for c in target.columns])
+    return merged.unionByName(new)
+
+
 def assign_ids(new_keys: DataFrame, stored: DataFrame, id_col: str,
                order: Sequence[str]) -> DataFrame:
     """Number new keys m+1, m+2, ... in ``order``, where m is the stored maximum id (0 if none)."""

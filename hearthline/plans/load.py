@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.cleanse import split_name
+from hearthline.operators.merge import assign_ids
 from hearthline.operators.ordinal import with_ordinal
 from hearthline.session import work_dir
 from hearthline.sources.tables import read_table, table_path
@@ -259,10 +260,9 @@ def assignments(staged: DataFrame, clients_df: DataFrame, seeds: Seeds,
 LOOKUPS = ["agent", "neighborhood", "property_type", "seller", "service", "zip_code"]
 
 
-def resolve_keys(staged: DataFrame, seeds: Seeds, zips: DataFrame, hoods: DataFrame,
+def resolve_keys(numbered: DataFrame, seeds: Seeds, zips: DataFrame, hoods: DataFrame,
                  agents_df: DataFrame, clients_df: DataFrame) -> DataFrame:
-    """Every staged row with its position ``idx``, failed lookups and commission rate."""
-    numbered = with_ordinal(staged, ["raw_id"], name="idx")
+    """Every staged row, numbered by position, with its failed lookups and commission rate."""
     hit = F.lit(True)
     joined = (numbered
               .join(hoods.select("neighborhood_name", "city_name", hit.alias("_neighborhood")),
@@ -290,10 +290,13 @@ def numbered_clients(clients_df: DataFrame) -> DataFrame:
 
 
 def with_buyers(resolved_rows: DataFrame, client_numbers: DataFrame, params: LoadParams) -> DataFrame:
-    """Attach seller number, buyer email and client count to rows whose lookups all resolved."""
+    """Attach seller number, buyer email and client count to rows whose lookups all resolved.
+
+    A row counts the clients there were when it got its position, so later clients don't change its buyer.
+    """
     nums = client_numbers.select(F.col("email").alias("client_email"),
                                  F.col("client_no").alias("seller_no"), "client_count")
-    rows = resolved_rows.join(nums, "client_email")
+    rows = resolved_rows.join(nums, "client_email").withColumn("client_count", F.coalesce("known_count", "client_count")).drop("known_count")
     n = F.col("client_count")
     s = F.col("seller_no")
     first = F.pmod(s + F.lit(params.buyer_step) * F.col("idx"), n) + 1
@@ -476,6 +479,19 @@ def expenses(terms: DataFrame, params: LoadParams) -> DataFrame:
 
 # --- the whole natural-key load ------------------------------------------------------
 
+@dataclass(frozen=True)
+class Known:
+    """What earlier loads have stored, by natural keys."""
+
+    zip_codes: DataFrame       # zip_code
+    neighborhoods: DataFrame   # neighborhood_name, city_name
+    offices: DataFrame         # office_name
+    agents: DataFrame          # email
+    clients: DataFrame         # email, assigned_agent_email
+    client_numbers: DataFrame  # email, client_no
+    positions: DataFrame       # raw_id, idx, client_count
+
+
 @dataclass
 class NaturalLoad:
     """Every table of one load, keyed by natural keys (no ids yet).
@@ -483,12 +499,25 @@ class NaturalLoad:
     A table is planned when it is first asked for, with only the tables it
     needs. What several tables read, such as the dimensions and the resolved
     rows, goes through ``keep(name, df)``, which materialises it once.
+
+    A later load gives ``known``. Then ``staged`` may be a part of staging that
+    holds all rows of the homes in it; lookups also find what is stored, and
+    rows and clients keep the numbers they have.
     """
 
     staged: DataFrame
     seeds: Seeds
     params: LoadParams
     keep: Callable[[str, DataFrame], DataFrame]
+    known: Known | None = None
+
+    def _loaded(self, name: str, own: DataFrame) -> DataFrame:
+        """The keys of a table, stored ones included; of a key in both the stored row counts."""
+        if self.known is None:
+            return own
+        stored = getattr(self.known, name)
+        key = [c for c in stored.columns if c != "assigned_agent_email"]
+        return stored.unionByName(own.select(*stored.columns).join(stored, key, "left_anti"))
 
     @cached_property
     def zip_codes(self) -> DataFrame:
@@ -500,29 +529,43 @@ class NaturalLoad:
 
     @cached_property
     def offices(self) -> DataFrame:
-        return self.keep("offices", offices(self.staged, self.seeds, self.zip_codes, self.params))
+        return self.keep("offices", offices(self.staged, self.seeds, self._loaded("zip_codes", self.zip_codes), self.params))
 
     @cached_property
     def schools(self) -> DataFrame:
-        return schools(self.seeds, self.zip_codes)
+        return schools(self.seeds, self._loaded("zip_codes", self.zip_codes))
 
     @cached_property
     def agents(self) -> DataFrame:
-        return self.keep("agents", agents(self.staged, self.offices))
+        return self.keep("agents", agents(self.staged, self._loaded("offices", self.offices)))
 
     @cached_property
     def clients(self) -> DataFrame:
-        return self.keep("clients", clients(self.staged, self.agents))
+        return self.keep("clients", clients(self.staged, self._loaded("agents", self.agents)))
 
     @cached_property
     def assignments(self) -> DataFrame:
-        return assignments(self.staged, self.clients, self.seeds, self.params)
+        return assignments(self.staged, self._loaded("clients", self.clients), self.seeds, self.params)
+
+    @cached_property
+    def numbered(self) -> DataFrame:
+        """Every staged row with its position ``idx``: new rows follow those that have one, in order of raw_id.
+
+        ``known_count`` is the number of clients when the row got its position, NULL for new rows.
+        """
+        if self.known is None:
+            return with_ordinal(self.staged, ["raw_id"], name="idx").withColumn("known_count", F.lit(None).cast("long"))
+        own = self.known.positions.join(self.staged.select("raw_id"), "raw_id", "left_semi")
+        placed = self.keep("placed", self.staged.join(own.withColumnRenamed("client_count", "known_count"), "raw_id", "left"))
+        new = assign_ids(placed.filter("idx IS NULL").drop("idx"), self.known.positions, "idx", ["raw_id"])
+        return placed.filter("idx IS NOT NULL").unionByName(new)
 
     @cached_property
     def resolved(self) -> DataFrame:
         """Every staged row with its position and its failed lookups."""
-        return self.keep("resolved", resolve_keys(self.staged, self.seeds, self.zip_codes, self.neighborhoods,
-                                                  self.agents, self.clients))
+        return self.keep("resolved", resolve_keys(
+            self.numbered, self.seeds, self._loaded("zip_codes", self.zip_codes), self._loaded("neighborhoods", self.neighborhoods),
+            self._loaded("agents", self.agents), self._loaded("clients", self.clients)))
 
     @cached_property
     def loadable(self) -> DataFrame:
@@ -534,7 +577,20 @@ class NaturalLoad:
 
     @cached_property
     def client_numbers(self) -> DataFrame:
-        return self.keep("client_numbers", numbered_clients(self.clients))
+        """(email, client_no, client_count): new clients follow those that have a number."""
+        if self.known is None:
+            return self.keep("numbered_clients", numbered_clients(self.clients))
+        stored = self.known.client_numbers
+        new = self.clients.select("email", "first_raw_id").join(stored, "email", "left_anti")
+        numbered = assign_ids(new, stored, "client_no", ["first_raw_id"]).select(*stored.columns)
+        numbers = self.keep("new_client_numbers", numbered)
+        return stored.unionByName(numbers).withColumn("client_count", F.lit(stored.count() + numbers.count()).cast("long"))
+
+    @cached_property
+    def positions(self) -> DataFrame:
+        """(raw_id, idx, client_count) of this load's rows, to be kept for later loads."""
+        count = self.client_numbers.agg(F.coalesce(F.max("client_count"), F.lit(0).cast("long"))).scalar()
+        return self.resolved.select("raw_id", "idx", F.coalesce("known_count", count).alias("client_count"))
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -591,7 +647,7 @@ class NaturalLoad:
 
 
 def build(staged: DataFrame, seeds: Seeds, params: LoadParams = LoadParams(),
-          keep: Callable[[str, DataFrame], DataFrame] | None = None) -> NaturalLoad:
+          keep: Callable[[str, DataFrame], DataFrame] | None = None, known: Known | None = None) -> NaturalLoad:
     """The tables of a load from staging rows and seeds, each planned on demand.
 
     By default shared tables are written to a fresh folder under the session's
@@ -603,4 +659,4 @@ def build(staged: DataFrame, seeds: Seeds, params: LoadParams = LoadParams(),
         def keep(name: str, df: DataFrame) -> DataFrame:
             df.write.parquet(table_path(folder, name))
             return read_table(df.sparkSession, folder, name)
-    return NaturalLoad(staged, seeds, params, keep)
+    return NaturalLoad(staged, seeds, params, keep, known)
