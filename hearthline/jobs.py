@@ -27,7 +27,7 @@ from hearthline.plans import warehouse as W
 from hearthline.sources import snapshots
 from hearthline.session import prepare_for_feed_plans, work_dir
 from hearthline.sources.feed import read_feed_csv, read_feed_table
-from hearthline.sources.tables import read_snapshot_tables, read_table, table_path
+from hearthline.sources.tables import read_given_tables, read_snapshot_tables, read_table, table_path
 
 
 def _report(spark: SparkSession, tables_dir: str, fn, *names: str) -> DataFrame:
@@ -458,7 +458,7 @@ def merge_client_accounts(spark: SparkSession, tables_dir: str, root: str | None
 # --- audits and deletes ----------------------------------------------------------------
 
 def check_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.check_columns(read_snapshot_tables(spark, tables_dir))
+    return A.check_columns(read_given_tables(spark, tables_dir))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -470,7 +470,7 @@ def check_references(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warehouse_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.integrity_audit(read_snapshot_tables(spark, tables_dir))
+    return A.integrity_audit(read_given_tables(spark, tables_dir))
 
 
 def reopened_listing_deals(spark: SparkSession, tables_dir: str) -> DataFrame:

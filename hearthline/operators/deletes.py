@@ -20,18 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline import schema as S
-from hearthline.session import work_dir
+from hearthline.sources.tables import materialized
 
 Tables = Mapping[str, DataFrame]
 References = Sequence[tuple[str, str, str, str]]
 ROW = ["table_name", "row_id"]
 
 
-def _written(df: DataFrame, folder: str, name: str) -> DataFrame:
-    df.write.parquet(f"{folder}/{name}")
-    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
-
-
 def row_links(tables: Tables, references: References) -> DataFrame:
     """(table_name, row_id, column_name, parent_table, parent_id, rule): every reference of every row that isn't NULL."""
     links = None
@@ -88,21 +83,19 @@ def plan_deletes(tables: Tables, references: References, requests: DataFrame) ->
     don't see each other. Requested rows that don't exist are ignored, repeated
     ones count once.
     """
-    folder = work_dir(requests.sparkSession, "deletes")
     links = row_links(tables, references)
     cascades = links.filter(F.col("rule") == S.CASCADE).select(*ROW, "parent_table", "parent_id")
-    reached = _written(requests.select("request", *ROW).distinct().join(all_rows(tables), ROW, "left_semi"), folder, "rows_0")
-    gone, step = reached, 0
+    reached = materialized(requests.select("request", *ROW).distinct().join(all_rows(tables), ROW, "left_semi"), "deletes")
+    gone = reached
     while not reached.isEmpty():
-        step += 1
         parents = reached.select("request", F.col("table_name").alias("parent_table"), F.col("row_id").alias("parent_id"))
         further = cascades.join(parents, ["parent_table", "parent_id"]).select("request", *ROW).distinct()
-        reached = _written(further.join(gone, ["request", *ROW], "left_anti"), folder, f"rows_{step}")
+        reached = materialized(further.join(gone, ["request", *ROW], "left_anti"), "deletes")
         gone = gone.unionByName(reached)
     parents = gone.select("request", F.col("table_name").alias("parent_table"), F.col("row_id").alias("parent_id"))
     left = (links.filter(F.col("rule") != S.CASCADE).join(parents, ["parent_table", "parent_id"])
             .join(gone, ["request", *ROW], "left_anti"))
-    return DeletePlan(gone, _written(left, folder, "left"))
+    return DeletePlan(gone, materialized(left, "deletes"))
 
 
 def apply_plan(tables: Tables, plan: DeletePlan) -> dict[str, DataFrame]:

@@ -22,7 +22,7 @@ Tables = Mapping[str, DataFrame]
 
 
 def check_columns(tables: Tables) -> DataFrame:
-    return I.check_columns(tables, S.snapshot_required, S.snapshot_limit)
+    return I.check_columns(tables, S.snapshot_required, S.snapshot_limit, S.snapshot_schema)
 
 
 def check_unique(tables: Tables) -> DataFrame:
@@ -39,7 +39,7 @@ def integrity_audit(tables: Tables) -> DataFrame:
     ``column_names`` joins the checked columns with ',' in declared order.
     """
     return I.audit(tables, S.snapshot_required, S.snapshot_limit, S.snapshot_keys(),
-                   S.SNAPSHOT_REFERENCES)
+                   S.SNAPSHOT_REFERENCES, declared=S.snapshot_schema)
 
 
 def reopened_listing_deals(listings: DataFrame, deals: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ operators interpret with DataFrame expressions.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql.types import StructType
 
 # What deleting a parent row does to the rows that refer to it: they forbid it,
@@ -188,6 +190,14 @@ SNAPSHOT_DEFAULTS = {
     "listings": {"status": "Active"},
 }
 
+WAREHOUSE_DEFAULTS = {
+    "open_houses": {"attendees_count": 0},
+    "transactions": {"status": "Closed"},
+    "listings": {"status": "Active"},
+    "client_agent_assignments": {"status": "Active"},
+    "service_types": {"default_commission_pct": Decimal("5.00")},
+}
+
 # ---------------------------------------------------------------------------
 # Normalised warehouse built by the feed load
 # ---------------------------------------------------------------------------

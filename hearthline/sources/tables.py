@@ -13,6 +13,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline import schema as S
+from hearthline.session import work_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -39,6 +40,21 @@ def read_snapshot_tables(spark: SparkSession, root: str,
     return out
 
 
+def read_given_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The report tables of a folder with their declared columns, of the types they are stored with."""
+    return {name: read_table(spark, root, name).select(*S.snapshot_schema(name).names) for name in S.SNAPSHOT_TABLES}
+
+
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result into a fresh shared folder and read it back.
+
+    A lost executor then costs only the tasks it ran, and joins are planned with the result's real size.
+    """
+    folder = work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def need(tables: Mapping[str, DataFrame], *names: str) -> list[DataFrame]:
     """Fetch tables by name, failing with a clear message when one is absent."""
     missing = [n for n in names if n not in tables]

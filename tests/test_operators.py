@@ -97,6 +97,25 @@ def test_integrity_checks_find_planted_violations(spark):
         ("children", "label", "not_null", 11), ("children", "label", "too_long", 12)]
 
 
+def test_overflows_are_reported_before_values_are_narrowed(spark):
+    # made-up rows whose stored types are wider than the schema's
+    homes = spark.createDataFrame([(1, 2**40, "9.5"), (2, 900, "123.4"), (3, None, None)], "property_id long, sqft long, bathrooms string")
+    tables = {"homes": homes.withColumn("bathrooms", F.col("bathrooms").cast("decimal(10,1)"))}
+    found = I.check_columns(tables, lambda t, c: False, lambda t, c: None, S.snapshot_schema).collect()
+    assert sorted((r.column_name, r.rule, r.row_id) for r in found) == [("bathrooms", "out_of_range", 2), ("sqft", "out_of_range", 1)]
+
+
+def test_omitted_columns_take_the_schemas_defaults(spark, tmp_path):
+    expected = {"open_houses": "0", "transactions": "Closed", "listings": "Active", "client_agent_assignments": "Active", "service_types": "5.00"}
+    writer = warehouse.Writer(spark, str(tmp_path))
+    for name, value in expected.items():
+        (column,) = S.WAREHOUSE_DEFAULTS[name]
+        fields = S.warehouse_schema(name)
+        row = spark.createDataFrame([(None,) * len(fields)], fields)
+        assert str(writer.put(name, row.drop(column)).first()[column]) == value
+        assert M.apply_defaults(row, S.WAREHOUSE_DEFAULTS[name])[0].first()[column] is None
+
+
 def test_restrict_refuses_and_cascade_is_idempotent(spark, sf0001, tmp_path):
     report = jobs.delete_restrict(spark, sf0001, office_id=1, root=str(tmp_path / "r"))
     blocked = report.filter(F.size("blocking_tables") > 0).count()
