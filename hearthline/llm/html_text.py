@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,24 +49,69 @@ MIN_PAGES = 5
 LOW_ENTROPY = 0.2
 
 
+LONGEST_PATH = 256
+
+
+class Element(NamedTuple):
+    """An open element: its style, whether its text is noise, and whether it lies in an article."""
+
+    tag: str = ""
+    style: str = ""
+    noise: bool = False
+    article: bool = False
+    first_block: int | None = None  # for the outermost noise element: the number of blocks before it
+
+
+@lru_cache(maxsize=1 << 16)
+def marked(tag: str, classes: str, name: str, role: str, article: bool) -> tuple[bool, str]:
+    """Whether an element's class, id and role mark it as noise, and its tag and all their words as one style.
+
+    ``article`` says that it lies in one. Any word of a class or id counts
+    (``cookie-notice``), but only whole ones in places where such words have
+    other uses: for an article, text elements in it (``notice-period``), and ids
+    in it, which are often made from its headings.
+    """
+    classes, name, role = classes.lower(), name.lower(), role.lower()
+    marks = re.findall(r"[a-z]+", f"{classes} {name} {role}")
+    counted = [*classes.split(), name.strip(), *role.split()]
+    if not (tag in ARTICLE_TAGS or article and tag in TEXT_TAGS):
+        counted += re.findall(r"[a-z]+", f"{classes} {role}") if article else marks
+    return not NOISE_WORDS.isdisjoint(counted) and tag not in ("html", "body"), ".".join([tag, *marks])
+
+
 class _Page(HTMLParser):
-    """Collects blocks as (style, in an article, text), without the branches that are never text."""
+    """Collects blocks as (style, in an article, text), without the branches that are never text.
+
+    An article in a noise element is kept until that element is closed: then it
+    was a teaser or a comment. If it never is, its end tag was forgotten.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, bool, str]] = []
-        self.open: list[tuple[str, str, bool, bool]] = []  # tag, style, noise, article
+        self.open: list[Element] = []
+        self.tags: Counter[str] = Counter()
         self.words: list[str] = []
 
-    def _state(self) -> tuple[str, str, bool, bool]:
-        return self.open[-1] if self.open else ("", "", False, False)
+    def parse_html_declaration(self, i: int) -> int:
+        """Take a marked section of unknown kind for a comment, as browsers do."""
+        try:
+            return super().parse_html_declaration(i)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
+    def _state(self) -> Element:
+        return self.open[-1] if self.open else Element()
+
+    def _cut(self, size: int) -> None:
+        self.tags.subtract(e.tag for e in self.open[size:])
+        del self.open[size:]
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         self.words = []
         if text:
-            _, style, _, article = self._state()
-            self.blocks.append((style, article, text))
+            self.blocks.append((self._state().style, self._state().article, text))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID_TAGS:
@@ -71,22 +119,22 @@ class _Page(HTMLParser):
             return
         if tag not in INLINE_TAGS:
             self._end_block()
-        if tag in ("p", "li", "dt", "dd", "option") and any(t == tag for t, *_ in self.open[-3:]):
+        if tag in ("p", "li", "dt", "dd", "option") and any(e.tag == tag for e in self.open[-3:]):
             self._close(tag)
-        if tag in ARTICLE_TAGS or tag == "body":
-            while self.open and self._state()[2] and not self._state()[3]:
-                self.open.pop()
-        _, path, noise, article = self._state()
-        given = dict(attrs)
-        words_of = lambda *names: re.findall(r"[a-z]+", " ".join(given.get(k) or "" for k in names).lower())
-        words = marks = words_of("class", "id", "role")
-        if article or tag in ARTICLE_TAGS:  # ids in an article are often made from its headings
-            words = [*words_of("class", "role"), (given.get("id") or "").strip().lower()]
-        noise = (noise or tag in NOISE_TAGS or tag == "header" and not article or "hidden" in given
-                 or not NOISE_WORDS.isdisjoint(words) and tag not in ("html", "body"))
-        plain = tag in TEXT_TAGS and not marks
-        style = path if plain and article else f"{path}/{'.'.join([tag, *marks])}" if tag not in INLINE_TAGS else path
-        self.open.append((tag, style, noise, (article or tag in ARTICLE_TAGS) and not noise))
+        if tag == "body":
+            while self._state().noise and not self._state().article:
+                self._cut(len(self.open) - 1)
+        outer, given = self._state(), dict(attrs)
+        path, article = outer.style, outer.article or tag in ARTICLE_TAGS
+        own, style = marked(tag, *[given.get(k) or "" for k in ("class", "id", "role")], outer.article)
+        own = own or tag in NOISE_TAGS or tag == "header" and not outer.article or "hidden" in given
+        noise = own or outer.noise and tag not in ARTICLE_TAGS
+        if tag not in INLINE_TAGS and not (outer.article and tag in TEXT_TAGS and style == tag):
+            if len(path) > LONGEST_PATH:
+                path = hashlib.blake2b(path.encode("utf-8", "replace"), digest_size=16).hexdigest()
+            path = f"{path}/{style}"
+        self.open.append(Element(tag, path, noise, article and not noise, len(self.blocks) if own and not outer.noise else None))
+        self.tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
@@ -94,15 +142,20 @@ class _Page(HTMLParser):
         self._close(tag)
 
     def _close(self, tag: str) -> None:
+        if not self.tags[tag]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
+            element = self.open[i]
+            if element.tag == tag:
+                if element.first_block is not None:
+                    del self.blocks[element.first_block:]
+                self._cut(i)
                 return
-            if self.open[i][0] in ARTICLE_TAGS and tag in TEXT_TAGS:
+            if element.tag in ARTICLE_TAGS and tag in TEXT_TAGS:
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self._state()[2]:
+        if not self._state().noise:
             self.words.append(data)
 
 

@@ -229,6 +229,22 @@ def test_articles_keep_sections_named_after_headings_and_formulas():
     assert [text for _, text in html_text.page_blocks(page)] == ["One", "two", "where x=2 holds"]
 
 
+@pytest.mark.parametrize("page, texts", [
+    ("<p>a</p><![foo[x]]><p>b</p><![ c", ["a", "b", "<![ c"]),
+    ('<article class="post comments-open"><p class="notice-period">two weeks</p></article>', ["two weeks"]),
+    ('<main><p>text</p></main><aside class="related"><article>teaser</article></aside>'
+     '<div class="comments"><article><p>reader</p></article></div>', ["text"]),
+    ("<nav><ul><li>menu</ul><article><p>its nav was never closed</p></article>", ["its nav was never closed"]),
+    ("<div class=x>" * 50_000 + "deep" + "</p>" * 50_000, ["deep"]),
+])
+def test_pages_of_odd_markup(page, texts):
+    assert [text for _, text in html_text.page_blocks(page)] == texts
+
+
+def test_no_pages_give_no_texts(spark):
+    assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
 def levenshtein(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
