@@ -6,10 +6,9 @@
 * :func:`approx_ppsf_median` - a per-group quantile sketch
   (``percentile_approx``) with rank error far below 1% of the group;
 * :func:`client_identity_clusters` - connected components of the graph of
-  emails and phone numbers, by iterated min-label propagation with pointer
-  jumping (each round is a few joins and an aggregate; rounds stop when no
-  label changes), with the lineage cut by checkpoints in the shared
-  checkpoint folder.
+  emails and phone numbers, by contracting it to stars (each round is two
+  joins and a few aggregates; rounds stop when no edge changes), with the
+  lineage cut by checkpoints in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -82,37 +81,38 @@ def identity_edges(clients: DataFrame, feed: DataFrame) -> tuple[DataFrame, Data
     return edges, accounts
 
 
+def _least_neighbour(edges: DataFrame) -> DataFrame:
+    """(a, least): the smallest of each node ``a`` and the nodes ``b`` that its edges lead to."""
+    return edges.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+
+
 def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(node, label): the smallest node of each connected component.
 
-    Min-label propagation over the undirected edge list: every round each node
-    takes the smallest label among itself and its neighbours, then the label
-    of its label (pointer jumping), which halves label chains so long paths
-    converge in a logarithmic number of rounds. Rounds run until no label
-    changes (``max_rounds`` only bounds them when given). Each round is
-    materialised in the shared checkpoint folder so lineage stays short and a
-    lost executor only repeats one round.
+    Every round contracts the graph by two star steps: first each node links its
+    larger neighbours to the smallest one around it, then each node links its
+    smaller neighbours, and itself, to the smallest of them. The number of edges
+    never grows, and in the end every node has one edge, to its label. Rounds
+    grow with the logarithm of the longest path, whatever the order of its
+    nodes. They run until no edge changes (``max_rounds`` only bounds them when
+    given). Each is materialised in the shared checkpoint folder, so lineage
+    stays short and a lost executor only repeats its tasks of one round.
     """
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    both = materialize(both)
-    labels = materialize(both.select(F.col("src").alias("node")).distinct()
-                         .withColumn("label", F.col("node")))
-    rounds = 0
+    nodes = materialize(edges.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    stars = materialize(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    rounds, count = 0, stars.count()
     while max_rounds is None or rounds < max_rounds:
         rounds += 1
-        offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                  .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        hooked = (labels.join(offers, "node", "left")
-                  .select("node", F.col("label").alias("old"),
-                          F.least("label", F.coalesce("offer", "label")).alias("label")))
-        parents = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (hooked.join(parents, "label", "left")
-                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"))
-        updated = materialize(jumped.withColumn("changed", F.col("label") < F.col("old")).drop("old"))
-        if updated.filter("changed").limit(1).count() == 0:
-            return updated.select("node", "label")
-        labels = updated.select("node", "label")
+        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        larger = (both.join(_least_neighbour(both), "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+        larger = materialize(larger)
+        least = _least_neighbour(larger)
+        smaller = larger.join(least, "a").filter("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        linked = materialize(smaller.unionByName(least.select("a", F.col("least").alias("b"))).distinct())
+        size = linked.count()
+        if size == count and linked.join(stars, ["a", "b"], "left_anti").isEmpty():
+            return nodes.join(linked.withColumnRenamed("a", "node"), "node", "left").select("node", F.coalesce("b", "node").alias("label"))
+        stars, count = linked, size
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 

@@ -103,3 +103,15 @@ def test_components_converge_on_a_long_chain(spark):
         spark.createDataFrame(edges, "a string, b string")).collect()}
     assert {labels[f"n{i:04d}"] for i in range(300)} == {"n0000"}
     assert labels["x1"] == labels["x2"] == "x1"
+
+
+def test_components_of_a_shuffled_chain_take_few_rounds(spark):
+    import random
+
+    from hearthline.plans.insights import connected_components
+    names = [f"n{i:04d}" for i in range(1000)]
+    random.Random(4).shuffle(names)
+    edges = [*zip(names, names[1:]), ("z", "z")]
+    rows = connected_components(spark.createDataFrame(edges, "a string, b string"), max_rounds=20).collect()
+    assert len(rows) == 1001
+    assert {r.node: r.label for r in rows} == {**dict.fromkeys(names, "n0000"), "z": "z"}
