@@ -171,25 +171,36 @@ def _better_swap(low: list[int], high: list[int], room: int, length) -> tuple[li
 def local_search(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
     """Exchange items between bins with room, always towards the fuller one, while the bins outnumber the least possible.
 
-    Every exchange raises the sum of squared loads. The search ends when none is left that does.
+    Every exchange raises the sum of squared loads. The search ends when none is
+    left that does. Partners are looked up by their room and their smallest item:
+    others can neither take an item nor give a smaller one back.
     """
     length = lengths.tolist().__getitem__
     least = -(-int(lengths.sum()) // capacity)
     bins = [list(b) for b in bins]
-    load = [sum(map(length, b)) for b in bins]
+    load = np.array([sum(map(length, b)) for b in bins], np.int64)
+    smallest = np.array([min(map(length, b), default=capacity) for b in bins], np.int64)
     count, moved = len(bins), True
     while moved and count > least:
         moved = False
-        loose = sorted((b for b in range(len(bins)) if 0 < load[b] < capacity), key=load.__getitem__)
-        for low in loose:
-            for high in reversed(loose):
-                if load[low] and high != low and load[low] <= load[high] < capacity and (
-                        swap := _better_swap(bins[low], bins[high], capacity - load[high], length)):
-                    out, back = swap
-                    bins[low] = [i for i in bins[low] if i not in out] + back
-                    bins[high] = [i for i in bins[high] if i not in back] + out
-                    gain = sum(map(length, out)) - sum(map(length, back))
-                    load[low], load[high], moved = load[low] - gain, load[high] + gain, True
+        loose = np.flatnonzero((load > 0) & (load < capacity))
+        loose = loose[np.argsort(load[loose], kind="stable")]
+        for low in loose.tolist():
+            ahead, swap = loose, True
+            while swap and load[low]:
+                swap = None
+                room, most = capacity - load[ahead], sum(sorted(map(length, bins[low]))[-2:])
+                useful = (load[ahead] >= load[low]) & (room > 0) & ((smallest[low] <= room) | (smallest[ahead] < most)) & (ahead != low)
+                for at in np.flatnonzero(useful)[::-1].tolist():
+                    high = int(ahead[at])
+                    if swap := _better_swap(bins[low], bins[high], int(capacity - load[high]), length):
+                        out, back = swap
+                        bins[low] = [i for i in bins[low] if i not in out] + back
+                        bins[high] = [i for i in bins[high] if i not in back] + out
+                        for b in (low, high):
+                            load[b], smallest[b] = sum(map(length, bins[b])), min(map(length, bins[b]), default=capacity)
+                        ahead, moved = ahead[:at], True
+                        break
             count -= not load[low]
             if count == least:
                 break

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 import tiktoken
 
-from hearthline.llm import byte_bpe, periodic_runs, spelling
+from hearthline.llm import byte_bpe, packing, periodic_runs, spelling
 from hearthline.llm.queries import RANK_FILE, run_digests, tokenizer_text
 
 SCHEMA = "doc_id long, text string, word string, n long, runs string, ids string"
@@ -137,3 +138,11 @@ def test_variants_match_every_edit_tried(spark):
         (w, form[w], root(w), n, len(near[w]), counts.get(form[w])) for w, n in counts.items())
     assert any(form.get(f) for f in form.values())
     assert spelling.spelling_variants(table(spark, [None])).collect() == []
+
+
+def test_packing_ends_early_where_no_exchange_helps():
+    """A full group of pieces longer than half a sequence: none can share one, and the search must see that soon."""
+    lengths = np.random.default_rng(2).integers(2049, 4097, 16_384)
+    start = time.monotonic()
+    assert sorted(packing.pack(lengths)) == [[i] for i in range(len(lengths))]
+    assert time.monotonic() - start < 60
