@@ -483,6 +483,18 @@ def deal_ledger_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.deal_ledger_gaps(t["deals"], t["revenues"], t["expenses"])
 
 
+def commission_audit(spark: SparkSession, tables_dir: str, params: L.LoadParams = L.LoadParams()) -> DataFrame:
+    """Closed deals whose booked commission differs from the service's rate."""
+    t = read_snapshot_tables(spark, tables_dir, ["deals", "listings", "revenues"])
+    return A.commission_audit(t["deals"], t["listings"], t["revenues"], params.services)
+
+
+def feed_warehouse_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the listings of the warehouse and of its feed disagree."""
+    t = read_snapshot_tables(spark, tables_dir, ["listings", "homes"])
+    return A.feed_differences(load_listings(spark, tables_dir), t["listings"], t["homes"])
+
+
 def _publish_changed(spark: SparkSession, tables: dict[str, DataFrame],
                      changed: dict[str, DataFrame], root: str) -> None:
     snapshots.write_snapshot(spark, root, {**tables, **changed})

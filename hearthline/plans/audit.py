@@ -10,7 +10,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +68,39 @@ def deal_ledger_gaps(deals: DataFrame, revenues: DataFrame, expenses: DataFrame)
             .orderBy("transaction_id"))
 
 
+def commission_audit(deals: DataFrame, listings: DataFrame, revenues: DataFrame, rates: Sequence[tuple[str, Decimal]]) -> DataFrame:
+    """Closed deals whose booked revenue isn't the commission that the listing's service asks for.
+
+    ``rates`` are (service, percent); deals of other services have no expected
+    amount and no row. A deal without revenue rows has booked nothing.
+    """
+    booked = revenues.groupBy("transaction_id").agg(F.sum("amount").alias("booked"))
+    percent = F.try_element_at(F.create_map(*[F.lit(x) for pair in rates for x in pair]), F.col("service_type"))
+    rows = (deals.filter(F.col("status") == "Closed").join(listings.select("listing_id", percent.alias("percent")), "listing_id")
+            .filter("percent IS NOT NULL").join(booked, "transaction_id", "left"))
+    expected = F.round(F.col("agreed_price") * F.col("percent") / F.lit(100).cast("decimal(3,0)"), 2).cast("decimal(12,2)")
+    return (rows.select("transaction_id", "closing_agent_id", expected.alias("expected_amount"),
+                        F.coalesce("booked", F.lit(0)).cast("decimal(22,2)").alias("booked_amount"))
+            .withColumn("difference", (F.col("booked_amount") - F.col("expected_amount")).cast("decimal(22,2)"))
+            .filter("difference != 0"))
+
+
+def feed_differences(feed_listings: DataFrame, listings: DataFrame, homes: DataFrame) -> DataFrame:
+    """Listings that only the feed or only the warehouse has, or whose price or status differ between them.
+
+    They match by address, ZIP code and list date; a listing without a home matches none.
+    """
+    key = ["address", "zip_code", "list_date"]
+    stored = (listings.join(homes.select("property_id", "address", "zip_code"), "property_id", "left")
+              .select(*key, "listing_id", F.col("asking_price").alias("warehouse_price"), F.col("status").alias("warehouse_status")))
+    feed = feed_listings.select(*key, F.lit(True).alias("in_feed"), F.col("asking_price").alias("feed_price"), F.col("status").alias("feed_status"))
+    same = F.col("feed_price").eqNullSafe(F.col("warehouse_price")) & F.col("feed_status").eqNullSafe(F.col("warehouse_status"))
+    kind = (F.when(F.col("listing_id").isNull(), "missing_in_warehouse").when(F.col("in_feed").isNull(), "missing_in_feed")
+            .when(~same, "values_differ"))
+    return (stored.join(feed, key, "full").withColumn("difference", kind).filter("difference IS NOT NULL")
+            .select(*key, "listing_id", "difference", "feed_price", "warehouse_price", "feed_status", "warehouse_status"))
+
+
 # --- deletes -------------------------------------------------------------------------
 
 AGENT_RESTRICTS = {"deals": "closing_agent_id", "listings": "agent_id"}
