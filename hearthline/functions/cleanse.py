@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Outer white space, Unicode spaces and tabs included.
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
+# A run of white space of any kind.
+_INNER_SPACE = r"(?U)\s+"
 # A plain decimal number: optional sign, digits with an optional point, and
 # an optional exponent. No grouping, underscores, NaN or infinity.
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -41,6 +43,11 @@ def strip_all(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _OUTER_SPACE, "")
 
 
+def one_spelling(c: Column | str) -> Column:
+    """Lower case, without outer white space and with one space for each inner run of it."""
+    return F.lower(F.regexp_replace(strip_all(c), _INNER_SPACE, " "))
+
+
 def normalize_state(c: Column | str, aliases: dict[str, list[str]] | None = None,
                     default: str = DEFAULT_STATE) -> Column:
     """Map free-text state input to a code; blank, NULL or unknown give ``default``."""

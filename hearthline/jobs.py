@@ -22,7 +22,7 @@ from hearthline.plans import load as L
 from hearthline.plans import merges as G
 from hearthline.plans import insights as X
 from hearthline.plans import pricing as P
-from hearthline.plans import reports, schools, staging
+from hearthline.plans import price_index, reports, schools, staging
 from hearthline.plans import warehouse as W
 from hearthline.sources import snapshots
 from hearthline.session import prepare_for_feed_plans, work_dir
@@ -445,6 +445,18 @@ def attach_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.home_keys(homes, staged_feed(spark, tables_dir))
 
 
+def merge_property_spellings(spark: SparkSession, tables_dir: str, root: str | None = None,
+                             params: L.LoadParams = L.LoadParams()) -> DataFrame:
+    """Load the feed with one spelling for each home and publish the warehouse; returns the homes that had several."""
+    folder = work_dir(spark, "spellings")
+    load = _natural(spark, tables_dir, params)
+    G.home_spellings(load.loadable).write.parquet(table_path(folder, "home_spellings"))
+    homes = read_table(spark, folder, "home_spellings")
+    W.run_load(spark, G.with_kept_spelling(load.staged, load.loadable, homes), load.seeds,
+               root or work_dir(spark, "merged_properties"), params, set_aside=True)
+    return homes
+
+
 def merge_client_accounts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Merge each person's accounts into one and publish the changed tables; returns the removed accounts."""
     tables = read_snapshot_tables(spark, tables_dir, ["client_accounts", "listings", "deals"])
@@ -584,6 +596,12 @@ def approx_ppsf_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.approx_ppsf_median(t["deals"], t["listings"], t["homes"], t["cities"])
 
 
+def repeat_sales_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How sale prices move from quarter to quarter, measured on homes sold more than once."""
+    t = read_snapshot_tables(spark, tables_dir, ["deals", "listings"])
+    return price_index.repeat_sales_index(t["deals"], t["listings"])
+
+
 def client_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     clients = read_snapshot_tables(spark, tables_dir, ["client_accounts"])["client_accounts"]
     return X.client_identity_clusters(clients, _feed(spark, tables_dir))

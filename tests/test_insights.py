@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
+from datetime import date, timedelta
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
 from hearthline import jobs
 from hearthline.plans import pricing
+from hearthline.plans.price_index import repeat_sales_index
 from hearthline.sources.tables import read_snapshot_tables
 
 
@@ -115,3 +119,43 @@ def test_components_of_a_shuffled_chain_take_few_rounds(spark):
     rows = connected_components(spark.createDataFrame(edges, "a string, b string"), max_rounds=20).collect()
     assert len(rows) == 1001
     assert {r.node: r.label for r in rows} == {**dict.fromkeys(names, "n0000"), "z": "z"}
+
+
+def _pair_index(sales: list[tuple]) -> dict[str, float]:
+    """Quarter values by least squares over single pairs of (home, date, price) sales that share one component."""
+    homes = defaultdict(list)
+    for home, day, price in sorted(sales):
+        homes[home].append((f"{day.year}-Q{(day.month + 2) // 3}", price))
+    pairs = [(a, b) for of in homes.values() for a, b in zip(of, of[1:]) if a[0] != b[0]]
+    quarters = sorted({q for pair in pairs for q, _ in pair})
+    design = np.array([[(q == b[0]) - (q == a[0]) for q in quarters[1:]] for a, b in pairs], float)
+    values = np.linalg.lstsq(design, np.log([b[1] / a[1] for a, b in pairs]), rcond=None)[0]
+    return dict(zip(quarters, 100 * np.exp(np.r_[0, values])))
+
+
+def _index_of(spark, sales: list[tuple], factor: int = 1) -> dict[str, tuple[float, int]]:
+    deals = spark.createDataFrame([(i, i, "Closed", price * factor, day) for i, (_, day, price) in enumerate(sales)],
+                                  "transaction_id long, listing_id long, status string, agreed_price long, closing_date date")
+    listings = spark.createDataFrame([(i, home, "Sell") for i, (home, _, _) in enumerate(sales)],
+                                     "listing_id long, property_id long, service_type string")
+    return {r.quarter: (r.price_index, r.pair_count) for r in repeat_sales_index(deals, listings).collect()}
+
+
+def test_repeat_sales_index_matches_single_pairs(spark):
+    rng = random.Random(3)
+    sales = [(rng.randrange(60), date(2021, 1, 1) + timedelta(rng.randrange(900)), rng.randrange(100, 900)) for _ in range(250)]
+    want, got = _pair_index(sales), _index_of(spark, sales)
+    assert got.keys() == want.keys()
+    assert all(abs(got[q][0] - want[q]) < 1e-6 * want[q] for q in want)
+    # Sold once, in a quarter of its own; all prices three times as high.
+    again = _index_of(spark, [*sales, (99, date(2010, 1, 1), 5)], factor=3)
+    assert all(abs(again[q][0] - want[q]) < 1e-6 * want[q] for q in want) and again.keys() == want.keys()
+
+
+def test_repeat_sales_index_leaves_out_unlinked_quarters(spark):
+    sales = [(1, date(2020, 1, 5), 100), (1, date(2020, 4, 5), 150), (2, date(2021, 1, 5), 100), (2, date(2021, 4, 5), 300),
+             (3, date(2020, 5, 5), 100), (3, date(2020, 6, 5), 900)]
+    got = _index_of(spark, sales)
+    assert got.keys() == {"2020-Q1", "2020-Q2"} and got["2020-Q1"] == (100.0, 1)
+    assert abs(got["2020-Q2"][0] - 150) < 1e-9 and got["2020-Q2"][1] == 1
+    assert _index_of(spark, sales[4:]) == {}
