@@ -104,7 +104,11 @@ def staged_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _publish_staging(spark: SparkSession, feed: DataFrame, out_dir: str | None) -> DataFrame:
     out_dir = out_dir or work_dir(spark, "feed_ingest")
-    snapshots.write_snapshot(spark, out_dir, {"staging_raw_data": staging.stage(feed), "feed_quarantine": staging.quarantine(feed)})
+    folder = work_dir(spark, "validated")
+    staging.validate_lines(feed).write.parquet(table_path(folder, "feed_lines"))
+    lines = read_table(spark, folder, "feed_lines")
+    snapshots.write_snapshot(spark, out_dir, {"staging_raw_data": staging.stage_validated(lines),
+                                              "feed_quarantine": staging.quarantine_validated(lines)})
     return snapshots.read_current(spark, out_dir, ["staging_raw_data"])["staging_raw_data"]
 
 

@@ -97,13 +97,17 @@ def latest_per_raw_id(typed: DataFrame) -> DataFrame:
     return latest.select("raw_id", "row.*")
 
 
-def stage(feed: DataFrame) -> DataFrame:
-    """Valid feed lines, cleaned and typed, one row per raw_id (the latest line)."""
-    lines = validate_lines(feed)
+def stage_validated(lines: DataFrame) -> DataFrame:
+    """The valid ones of ``validate_lines``, cleaned and typed, one row per raw_id (the latest line)."""
     valid = lines.filter(F.size("failed_columns") == 0)
     return latest_per_raw_id(typed_lines(valid)).select(*S.STAGING_COLUMNS)
 
 
+def stage(feed: DataFrame) -> DataFrame:
+    """Valid feed lines, cleaned and typed, one row per raw_id (the latest line)."""
+    return stage_validated(validate_lines(feed))
+
+
 def listing_history(feed: DataFrame) -> DataFrame:
     """Every version of a listing's prices and status, and the files between which it held.
 
@@ -122,14 +126,18 @@ def listing_history(feed: DataFrame) -> DataFrame:
                          F.lead("source_file").over(delivered).alias("valid_to_file"))
 
 
-def quarantine(feed: DataFrame) -> DataFrame:
-    """Feed lines that break a rule, once per (source_file, line_no), with the failing columns."""
-    lines = validate_lines(feed).filter(F.size("failed_columns") > 0)
-    return (lines.groupBy(*LINE_KEY)
+def quarantine_validated(lines: DataFrame) -> DataFrame:
+    """The failing ones of ``validate_lines``, once per (source_file, line_no), with the failing columns."""
+    return (lines.filter(F.size("failed_columns") > 0).groupBy(*LINE_KEY)
             .agg(F.first("raw_id").alias("raw_id"), F.first("failed_columns").alias("failed_columns"))
             .select("source_file", "line_no", "raw_id", "failed_columns"))
 
 
+def quarantine(feed: DataFrame) -> DataFrame:
+    """Feed lines that break a rule, once per (source_file, line_no), with the failing columns."""
+    return quarantine_validated(validate_lines(feed))
+
+
 def distinct_lines(feed: DataFrame) -> DataFrame:
     """One row per (source_file, line_no); copies of a line are identical."""
     return bind_feed(feed).dropDuplicates(LINE_KEY)
