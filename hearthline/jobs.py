@@ -234,7 +234,7 @@ def resolve_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assign_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _natural(spark, tables_dir).rows.select(
+    return _natural(spark, tables_dir).loadable.select(
         "raw_id", F.col("client_email").alias("seller_email"), "buyer_email")
 
 

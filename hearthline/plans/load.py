@@ -36,6 +36,9 @@ from hearthline.sources.tables import read_table, table_path
 
 LISTING_KEY = ["property_address", "zip_code", "list_date"]
 PROPERTY_KEY = ["property_address", "zip_code"]
+# What lookups and facts need of a staged row; names and phone numbers go into agents and clients only.
+FACT_COLUMNS = ["raw_id", *PROPERTY_KEY, "city_name", "neighborhood_name", "property_type", "bedrooms", "bathrooms", "sqft",
+                "asking_price", "agreed_price", "transaction_date", "status", "agent_email", "client_email", "service_type"]
 
 
 @dataclass(frozen=True)
@@ -260,11 +263,14 @@ def assignments(staged: DataFrame, clients_df: DataFrame, seeds: Seeds,
 LOOKUPS = ["agent", "neighborhood", "property_type", "seller", "service", "zip_code"]
 
 
-def resolve_keys(numbered: DataFrame, seeds: Seeds, zips: DataFrame, hoods: DataFrame,
-                 agents_df: DataFrame, clients_df: DataFrame) -> DataFrame:
-    """Every staged row, numbered by position, with its failed lookups and commission rate."""
+def resolve_keys(staged: DataFrame, parties: DataFrame, seeds: Seeds, zips: DataFrame, hoods: DataFrame,
+                 agents_df: DataFrame) -> DataFrame:
+    """Every staged row with its position and parties, its failed lookups and commission rate.
+
+    ``parties`` (see :func:`with_buyers`) has one narrow row per raw_id.
+    """
     hit = F.lit(True)
-    joined = (numbered
+    joined = (staged.select(*FACT_COLUMNS).join(parties.drop("client_email"), "raw_id")
               .join(hoods.select("neighborhood_name", "city_name", hit.alias("_neighborhood")),
                     ["neighborhood_name", "city_name"], "left")
               .join(zips.select("zip_code", hit.alias("_zip_code")), "zip_code", "left")
@@ -272,8 +278,7 @@ def resolve_keys(numbered: DataFrame, seeds: Seeds, zips: DataFrame, hoods: Data
                     "property_type", "left")
               .join(agents_df.select(F.col("email").alias("agent_email"), hit.alias("_agent")),
                     "agent_email", "left")
-              .join(clients_df.select(F.col("email").alias("client_email"), hit.alias("_seller")),
-                    "client_email", "left")
+              .withColumn("_seller", F.col("seller_no"))
               .join(F.broadcast(seeds.services.select(
                   F.col("service_name").alias("service_type"), hit.alias("_service"),
                   F.col("default_commission_pct").alias("commission_pct"))),
@@ -289,22 +294,22 @@ def numbered_clients(clients_df: DataFrame) -> DataFrame:
                         name="client_no", total="client_count")
 
 
-def with_buyers(resolved_rows: DataFrame, client_numbers: DataFrame, params: LoadParams) -> DataFrame:
-    """Attach seller number, buyer email and client count to rows whose lookups all resolved.
+def with_buyers(numbered: DataFrame, sellers: DataFrame, client_numbers: DataFrame, params: LoadParams) -> DataFrame:
+    """Attach seller number, buyer email and client count to (raw_id, client_email, idx, known_count); NULL without a loaded seller.
 
     A row counts the clients there were when it got its position, so later clients don't change its buyer.
     """
-    nums = client_numbers.select(F.col("email").alias("client_email"),
-                                 F.col("client_no").alias("seller_no"), "client_count")
-    rows = resolved_rows.join(nums, "client_email").withColumn("client_count", F.coalesce("known_count", "client_count")).drop("known_count")
+    nums = sellers.select(F.col("email").alias("client_email"),
+                          F.col("client_no").alias("seller_no"), "client_count")
+    known = F.nullif("known_count", F.lit(0))
+    rows = numbered.join(nums, "client_email", "left").withColumn("client_count", F.coalesce(known, "client_count"))
     n = F.col("client_count")
     s = F.col("seller_no")
     first = F.pmod(s + F.lit(params.buyer_step) * F.col("idx"), n) + 1
     buyer = F.when(first == s, F.pmod(s + 1, n) + 1).otherwise(first)
-    rows = rows.withColumn("buyer_no", buyer)
     buyers = client_numbers.select(F.col("client_no").alias("buyer_no"),
                                    F.col("email").alias("buyer_email"))
-    return rows.join(buyers, "buyer_no")
+    return rows.withColumn("buyer_no", buyer).join(buyers, "buyer_no", "left").drop("buyer_no")
 
 
 # --- facts -----------------------------------------------------------------------
@@ -549,26 +554,36 @@ class NaturalLoad:
 
     @cached_property
     def numbered(self) -> DataFrame:
-        """Every staged row with its position ``idx``: new rows follow those that have one, in order of raw_id.
+        """(raw_id, client_email, idx, known_count) of every staged row: new rows follow those that have a position, in order of raw_id.
 
         ``known_count`` is the number of clients when the row got its position, NULL for new rows.
         """
+        keys = self.staged.select("raw_id", "client_email")
         if self.known is None:
-            return with_ordinal(self.staged, ["raw_id"], name="idx").withColumn("known_count", F.lit(None).cast("long"))
-        own = self.known.positions.join(self.staged.select("raw_id"), "raw_id", "left_semi")
-        placed = self.keep("placed", self.staged.join(own.withColumnRenamed("client_count", "known_count"), "raw_id", "left"))
+            return with_ordinal(keys, ["raw_id"], name="idx").withColumn("known_count", F.lit(None).cast("long"))
+        own = self.known.positions.join(keys.select("raw_id"), "raw_id", "left_semi")
+        placed = self.keep("placed", keys.join(own.withColumnRenamed("client_count", "known_count"), "raw_id", "left"))
         new = assign_ids(placed.filter("idx IS NULL").drop("idx"), self.known.positions, "idx", ["raw_id"])
         return placed.filter("idx IS NOT NULL").unionByName(new)
 
+    @cached_property
+    def sellers(self) -> DataFrame:
+        """(email, client_no, client_count) of the clients that are loaded."""
+        if self.known is None:
+            return self.client_numbers
+        return self._loaded("clients", self.clients).select("email").join(self.client_numbers, "email")
+
     @cached_property
     def resolved(self) -> DataFrame:
-        """Every staged row with its position and its failed lookups."""
+        """Every staged row with its position, its buyer and its failed lookups."""
+        parties = with_buyers(self.numbered, self.sellers, self.client_numbers, self.params)
         return self.keep("resolved", resolve_keys(
-            self.numbered, self.seeds, self._loaded("zip_codes", self.zip_codes), self._loaded("neighborhoods", self.neighborhoods),
-            self._loaded("agents", self.agents), self._loaded("clients", self.clients)))
+            self.staged, parties, self.seeds, self._loaded("zip_codes", self.zip_codes), self._loaded("neighborhoods", self.neighborhoods),
+            self._loaded("agents", self.agents)))
 
     @cached_property
     def loadable(self) -> DataFrame:
+        """The rows whose lookups all resolved."""
         return self.resolved.filter(F.size("missing") == 0)
 
     @cached_property
@@ -592,11 +607,6 @@ class NaturalLoad:
         count = self.client_numbers.agg(F.coalesce(F.max("client_count"), F.lit(0).cast("long"))).scalar()
         return self.resolved.select("raw_id", "idx", F.coalesce("known_count", count).alias("client_count"))
 
-    @cached_property
-    def rows(self) -> DataFrame:
-        """The loadable rows with their buyers."""
-        return self.keep("rows", with_buyers(self.loadable, self.client_numbers, self.params))
-
     @cached_property
     def properties(self) -> DataFrame:
         return properties(self.loadable)
@@ -615,7 +625,7 @@ class NaturalLoad:
 
     @cached_property
     def appointments(self) -> DataFrame:
-        return appointments(self.rows, self.params)
+        return appointments(self.loadable, self.params)
 
     @cached_property
     def open_houses(self) -> DataFrame:
@@ -623,11 +633,11 @@ class NaturalLoad:
 
     @cached_property
     def attendees(self) -> DataFrame:
-        return attendees(self.rows, self.client_numbers, self.params)
+        return attendees(self.loadable, self.client_numbers, self.params)
 
     @cached_property
     def terms(self) -> DataFrame:
-        return deal_terms(self.rows, self.params)
+        return deal_terms(self.loadable, self.params)
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -635,7 +645,7 @@ class NaturalLoad:
 
     @cached_property
     def participants(self) -> DataFrame:
-        return participants(self.rows, self.params)
+        return participants(self.loadable, self.params)
 
     @cached_property
     def revenues(self) -> DataFrame:
@@ -651,12 +661,15 @@ def build(staged: DataFrame, seeds: Seeds, params: LoadParams = LoadParams(),
     """The tables of a load from staging rows and seeds, each planned on demand.
 
     By default shared tables are written to a fresh folder under the session's
-    shared checkpoint folder; a load writes them beside its snapshot.
+    shared checkpoint folder; a load writes them beside its snapshot. The
+    resolved rows are not, as for a single table Spark reads only the rows and columns that it needs.
     """
     if keep is None:
         folder = work_dir(staged.sparkSession, "load")
 
         def keep(name: str, df: DataFrame) -> DataFrame:
+            if name == "resolved":
+                return df
             df.write.parquet(table_path(folder, name))
             return read_table(df.sparkSession, folder, name)
     return NaturalLoad(staged, seeds, params, keep, known)
