@@ -39,6 +39,8 @@ PROPERTY_KEY = ["property_address", "zip_code"]
 # What lookups and facts need of a staged row; names and phone numbers go into agents and clients only.
 FACT_COLUMNS = ["raw_id", *PROPERTY_KEY, "city_name", "neighborhood_name", "property_type", "bedrooms", "bathrooms", "sqft",
                 "asking_price", "agreed_price", "transaction_date", "status", "agent_email", "client_email", "service_type"]
+# Clients in one array of :func:`client_pages`.
+PAGE = 128
 
 
 @dataclass(frozen=True)
@@ -403,18 +405,29 @@ def open_houses(rows: DataFrame, params: LoadParams) -> DataFrame:
                       "attendees_count", "first_raw_id")
 
 
+def client_pages(client_numbers: DataFrame) -> DataFrame:
+    """(page, emails): the emails of each ``PAGE`` consecutive client numbers, which have no gaps, in order."""
+    return (client_numbers.groupBy(F.floor((F.col("client_no") - 1) / PAGE).alias("page"))
+            .agg(F.sort_array(F.collect_list(F.struct("client_no", "email"))).email.alias("emails")))
+
+
 def attendees(rows: DataFrame, client_numbers: DataFrame, params: LoadParams) -> DataFrame:
-    """Clients signed in to each open house by the rotation; one row per (listing, client)."""
-    count = turnout(params)
+    """Clients signed in to each open house by the rotation; one row per (listing, client).
+
+    A row signs in many clients. So the rows of a listing are brought together
+    before they spread, and a listing looks its clients up by whole pages:
+    neither shuffles a row per client.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = (listing_rows(rows)
-              .select(*LISTING_KEY, "raw_id", "idx", "seller_no", "client_count",
-                      F.explode(F.sequence(F.lit(0), count - 1)).alias("j")))
-    spread = spread.withColumn(
-        "client_no", F.pmod(F.col("seller_no") + F.lit(params.attendee_step) * F.col("j") + F.col("idx"),
-                            F.col("client_count")) + 1)
-    named = spread.join(client_numbers.select("client_no", F.col("email").alias("client_email")),
-                        "client_no")
-    out = named.groupBy(*LISTING_KEY, "client_email").agg(F.min("raw_id").alias("first_raw_id"))
+              .select(*LISTING_KEY, "raw_id", "idx", "seller_no", "client_count").repartition(parts, *LISTING_KEY)
+              .select("*", F.explode(F.sequence(F.lit(0), turnout(params) - 1)).alias("j")))
+    client_no = F.pmod(F.col("seller_no") + F.lit(params.attendee_step) * F.col("j") + F.col("idx"), F.col("client_count")) + 1
+    firsts = spread.groupBy(*LISTING_KEY, client_no.alias("client_no")).agg(F.min("raw_id").alias("first_raw_id"))
+    signed = firsts.groupBy(*LISTING_KEY, F.floor((F.col("client_no") - 1) / PAGE).alias("page")).agg(
+        F.collect_list(F.struct(F.pmod(F.col("client_no") - 1, F.lit(PAGE)).cast("int").alias("place"), "first_raw_id")).alias("signed"))
+    named = F.transform("signed", lambda s: F.struct(F.get("emails", s.place).alias("client_email"), s.first_raw_id.alias("first_raw_id")))
+    out = signed.join(client_pages(client_numbers), "page").select(*LISTING_KEY, F.inline(named))
     signed_in = _at(F.col("list_date"), params.open_house_days, params.sign_in_hours)
     return out.select(F.col("property_address").alias("address"), "zip_code", "list_date",
                       "client_email", signed_in.alias("signed_in_at"),

@@ -2,7 +2,38 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
+import pytest
+
 from hearthline import jobs
+from hearthline.plans import load
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_attendees_are_not_shuffled_one_by_one(spark, without_broadcasts):
+    day = dt.date(2024, 5, 1)
+    rows = spark.createDataFrame(
+        [(1, "1 Elm", "01001", day, 1, 1, 300), (2, "1 Elm", "01001", day, 2, 2, 300), (3, "2 Oak", "01001", day, 19, 299, 300)],
+        "raw_id long, property_address string, zip_code string, transaction_date date, idx long, seller_no long, client_count long")
+    clients = spark.createDataFrame([(f"c{n}", n, 300) for n in range(1, 301)], "email string, client_no long, client_count long")
+    signed = load.attendees(rows, clients, load.LoadParams())
+    want = {}
+    for raw_id, address, _, _, idx, seller, count in sorted(map(tuple, rows.collect())):
+        for j in range(idx % 20 + 3):
+            want.setdefault((address, f"c{(seller + 3 * j + idx) % count + 1}"), raw_id)
+    got = signed.select("address", "client_email", "first_raw_id").collect()
+    assert sorted(map(tuple, got)) == sorted((*key, raw_id) for key, raw_id in want.items())
+    shuffled_by = re.findall(r"hashpartitioning\((.*?), \d+\)", signed._jdf.queryExecution().executedPlan().toString())
+    assert any("page" in keys for keys in shuffled_by)
+    assert not any("client_no" in keys or "client_email" in keys for keys in shuffled_by)
 
 
 def test_positions_are_given_to_narrow_rows(spark, odd):
