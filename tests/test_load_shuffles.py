@@ -9,6 +9,7 @@ import pytest
 
 from hearthline import jobs
 from hearthline.plans import load
+from hearthline.plans import warehouse
 
 
 @pytest.fixture
@@ -40,3 +41,18 @@ def test_positions_are_given_to_narrow_rows(spark, odd):
     steps = jobs._natural(spark, odd)
     assert steps.numbered.columns == ["raw_id", "client_email", "idx", "known_count"]
     assert not {"agent_phone", "client_full_name", "office_name"} & set(steps.resolved.columns)
+
+
+def test_rows_with_distinct_keys_get_the_same_ids_without_a_join(spark, tmp_path, without_broadcasts):
+    rows = spark.createDataFrame([(5, "b"), (5, "a"), (2, "c"), (9, "a")], "first_raw_id long, email string")
+    found = {}
+    for distinct in (False, True):
+        writer = warehouse.Writer(spark, f"{tmp_path}/{distinct}")
+        ids = warehouse.IdAssigner(writer.keep)
+        ids.add("other", rows.select("email").distinct(), "other_id", ["email"])
+        ids.add("rows", rows.filter("first_raw_id < 9"), "row_id", ["first_raw_id", "email"], distinct=distinct)
+        given = ids.attach("rows")
+        found[distinct] = (sorted(map(tuple, given.collect())), sorted(map(str, ids.ids.collect())))
+    assert found[True] == found[False]
+    assert found[True][0] == [(1, 2, "c"), (2, 5, "a"), (3, 5, "b")]
+    assert "Join" not in re.sub("BroadcastHashJoin", "", given._jdf.queryExecution().executedPlan().toString())
