@@ -4,13 +4,14 @@ Deals and revenue postings arrive as two file streams, in any order: a
 posting may land long before or after its deal, and a deal may be re-sent
 with a new status or closing date. Agents and offices are static tables.
 
-Per deal, a stateful operator (``applyInPandasWithState`` keyed by
-``transaction_id``) keeps the deal's latest office, closing month and status,
-and its postings by ``revenue_id``. When anything about a deal changes it
-emits *deltas*: minus its previous contribution to an (office, month) and
-plus its new one, so late postings and changed deals correct the months they
-touch. State lives in the query's checkpoint, so a restart neither loses nor
-double-counts a row.
+Per deal, a streaming aggregate keyed by ``transaction_id`` keeps the versions
+of the deal and its postings, each with the time of the batch that brought
+it. So what the deal contributed to an (office, month) before the batch and
+what it contributes now both follow from its state. Where they differ the
+stream emits *deltas*: minus the one and plus the other, so late postings and
+changed deals correct the months they touch. State lives in the query's
+checkpoint, so a restart neither loses nor double-counts a row; a batch that is
+repeated keeps its time.
 
 A ``foreachBatch`` sink adds each batch's deltas to the running result, a
 small table (offices x months) written as a new version per batch and never
@@ -20,54 +21,41 @@ overwritten; the current result is the latest version.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hearthline import schema as S
 
-DELTA_SCHEMA = "office_name string, tx_month string, delta decimal(22,2), deals_delta long"
-STATE_SCHEMA = ("deal_seq string, office_name string, tx_month string, is_closed boolean, "
-                "revenue_ids array<long>, amounts array<decimal(12,2)>")
+MONEY = "decimal(22,2)"
 
 
-def _contribution(office, month, closed, amounts) -> tuple | None:
-    if office is None or month is None or not closed or not amounts:
-        return None
-    return office, month, sum(amounts, Decimal("0"))
-
-
-def _update_deal(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        deal_seq, office, month, closed, rev_ids, amounts = state.get
-        revenues = dict(zip(rev_ids or [], amounts or []))
-    else:
-        deal_seq, office, month, closed, revenues = None, None, None, False, {}
-    before = _contribution(office, month, closed, list(revenues.values()))
-    for events in batches:
-        deals = events[events["kind"] == "deal"].sort_values("seq")
-        for row in deals.itertuples():
-            if deal_seq is None or row.seq >= deal_seq:
-                deal_seq = row.seq
-                office = None if pd.isna(row.office_name) else row.office_name
-                month = None if pd.isna(row.tx_month) else row.tx_month
-                closed = bool(row.is_closed)
-        for row in events[events["kind"] == "revenue"].sort_values("seq").itertuples():
-            revenues[int(row.revenue_id)] = row.amount
-    after = _contribution(office, month, closed, list(revenues.values()))
-    state.update((deal_seq, office, month, closed, list(revenues.keys()), list(revenues.values())))
-    out = []
-    if before != after:
-        if before is not None:
-            out.append((before[0], before[1], -before[2], -1))
-        if after is not None:
-            out.append((after[0], after[1], after[2], 1))
-    yield pd.DataFrame(out, columns=["office_name", "tx_month", "delta", "deals_delta"])
+def _contribution(versions: Column, postings: Column) -> Column:
+    """(office_name, tx_month, revenue) of a deal by its latest version and each posting's latest amount; NULL without any."""
+    deal = F.array_max(versions)
+    ordered = F.array_sort(postings)
+    # The last of the entries of each revenue_id counts.
+    counted = F.filter(ordered, lambda p, i: ~F.get(ordered, i + 1).revenue_id.eqNullSafe(p.revenue_id))
+    revenue = F.aggregate(counted, F.lit(0).cast(MONEY), lambda total, p: (total + F.coalesce(p.amount, F.lit(0))).cast(MONEY))
+    counts = deal.is_closed & deal.office_name.isNotNull() & deal.tx_month.isNotNull() & (F.size(postings) > 0)
+    return F.when(counts, F.struct(deal.office_name.alias("office_name"), deal.tx_month.alias("tx_month"), revenue.alias("revenue")))
+
+
+def revenue_deltas(events: DataFrame) -> DataFrame:
+    """(office_name, tx_month, delta, deals_delta): what each batch of events changes about the monthly revenue."""
+    now = F.current_timestamp()  # the same for all rows of a batch
+    deals = events.withColumn("arrived", now).groupBy("transaction_id").agg(
+        F.collect_list(F.when(F.col("kind") == "deal", F.struct("seq", "office_name", "tx_month", "is_closed", "arrived"))).alias("versions"),
+        F.collect_list(F.when(F.col("kind") == "revenue", F.struct("revenue_id", "arrived", "seq", "amount"))).alias("postings")
+    ).withColumn("now", now)
+    earlier = lambda entries: F.filter(entries, lambda e: e.arrived != F.col("now"))
+    changed = deals.select(_contribution(earlier("versions"), earlier("postings")).alias("before"),
+                           _contribution(F.col("versions"), F.col("postings")).alias("after")).filter(~F.col("before").eqNullSafe(F.col("after")))
+    delta = lambda side, sign: F.when(F.col(side).isNotNull(), F.struct(
+        F.col(f"{side}.office_name").alias("office_name"), F.col(f"{side}.tx_month").alias("tx_month"),
+        (F.col(f"{side}.revenue") * sign).cast(MONEY).alias("delta"), F.lit(sign).cast("long").alias("deals_delta")))
+    return changed.select(F.inline(F.array_compact(F.array(delta("before", -1), delta("after", 1)))))
 
 
 def _arrival():
@@ -156,10 +144,7 @@ def start_office_revenue(spark: SparkSession, deals_dir: str, revenues_dir: str,
     revenues = (spark.readStream.schema(S.SNAPSHOT_DDL["revenues"])
                 .option("maxFilesPerTrigger", files_per_trigger).parquet(revenues_dir))
     events = deal_events(deals, agents, offices).unionByName(revenue_events(revenues))
-    deltas = events.groupBy("transaction_id").applyInPandasWithState(
-        _update_deal, outputStructType=DELTA_SCHEMA, stateStructType=STATE_SCHEMA,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    writer = (deltas.writeStream.foreachBatch(_apply_deltas(spark, out_dir))
-              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
+    writer = (revenue_deltas(events).writeStream.foreachBatch(_apply_deltas(spark, out_dir))
+              .option("checkpointLocation", checkpoint_dir).outputMode("update"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
