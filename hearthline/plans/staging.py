@@ -7,9 +7,9 @@ merged so that for each ``raw_id`` the latest delivery wins (larger
 ``source_file``, then larger ``line_no``).
 
 Scale notes: validation is one projection (whole-stage codegen, no Python);
-"latest line per key" is a ``max_by`` aggregate, which combines map-side so a
-raw_id re-sent many times, or a line delivered in many copies, shrinks to one
-row per partition before the shuffle.
+"latest line per key" is a ``max_by`` aggregate over lines that are already
+dealt by raw_id, so whole lines are sorted once, in partitions after the shuffle,
+and not before it in the few large ones of the feed's files.
 """
 
 from __future__ import annotations
@@ -93,7 +93,8 @@ def latest_per_raw_id(typed: DataFrame) -> DataFrame:
     """One row per raw_id: the line with the largest (source_file, line_no)."""
     payload = F.struct(*[F.col(c) for c in S.STAGING_COLUMNS if c != "raw_id"])
     order = F.struct("source_file", "line_no")
-    latest = typed.groupBy("raw_id").agg(F.max_by(payload, order).alias("row"))
+    # Combining before the shuffle would sort, and spill, every whole line to drop the few that were sent again.
+    latest = typed.repartition("raw_id").groupBy("raw_id").agg(F.max_by(payload, order).alias("row"))
     return latest.select("raw_id", "row.*")
 
 

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from hearthline import jobs
-from hearthline.plans import load
+from hearthline.plans import load, staging
 from hearthline.plans import warehouse
 
 
@@ -56,3 +56,11 @@ def test_rows_with_distinct_keys_get_the_same_ids_without_a_join(spark, tmp_path
     assert found[True] == found[False]
     assert found[True][0] == [(1, 2, "c"), (2, 5, "a"), (3, 5, "b")]
     assert "Join" not in re.sub("BroadcastHashJoin", "", given._jdf.queryExecution().executedPlan().toString())
+
+
+def test_whole_feed_lines_are_sorted_only_after_their_shuffle(spark, odd):
+    staged = staging.stage(jobs._feed(spark, odd))
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(raw_id", plan)) == 1
+    before_shuffle = plan[plan.index("Exchange hashpartitioning(raw_id"):]
+    assert "Sort" in plan and "Sort" not in before_shuffle
