@@ -6,8 +6,10 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from hearthline import jobs
+from hearthline import schema as S
 from hearthline.plans import load, staging
 from hearthline.plans import warehouse
 
@@ -58,9 +60,11 @@ def test_rows_with_distinct_keys_get_the_same_ids_without_a_join(spark, tmp_path
     assert "Join" not in re.sub("BroadcastHashJoin", "", given._jdf.queryExecution().executedPlan().toString())
 
 
-def test_whole_feed_lines_are_sorted_only_after_their_shuffle(spark, odd):
-    staged = staging.stage(jobs._feed(spark, odd))
-    plan = staged._jdf.queryExecution().executedPlan().toString()
-    assert len(re.findall(r"Exchange hashpartitioning\(raw_id", plan)) == 1
-    before_shuffle = plan[plan.index("Exchange hashpartitioning(raw_id"):]
-    assert "Sort" in plan and "Sort" not in before_shuffle
+def test_whole_feed_lines_are_sorted_only_after_their_shuffle(spark):
+    lines = spark.createDataFrame([(1, "Active", "a.csv", 9), (1, "Closed", "b.csv", 2), (1, "Closed", "b.csv", 2), (2, "Expired", "a.csv", 3)],
+                                  "raw_id long, status string, source_file string, line_no long")
+    others = [F.lit("").alias(c) for c in S.STAGING_COLUMNS if c not in lines.columns]
+    latest = staging.latest_per_raw_id(lines.select("*", *others))
+    above, below = latest._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(raw_id")
+    assert "Sort" in above and "Sort" not in below
+    assert sorted(map(tuple, latest.select("raw_id", "status").collect())) == [(1, "Closed"), (2, "Expired")]
