@@ -32,7 +32,7 @@ from hearthline.functions.cleanse import split_name
 from hearthline.operators.merge import assign_ids
 from hearthline.operators.ordinal import with_ordinal
 from hearthline.session import work_dir
-from hearthline.sources.tables import read_table, table_path
+from hearthline.sources.tables import materialized, read_table, table_path
 
 LISTING_KEY = ["property_address", "zip_code", "list_date"]
 PROPERTY_KEY = ["property_address", "zip_code"]
@@ -607,7 +607,7 @@ class NaturalLoad:
     def client_numbers(self) -> DataFrame:
         """(email, client_no, client_count): new clients follow those that have a number."""
         if self.known is None:
-            return self.keep("numbered_clients", numbered_clients(self.clients))
+            return materialized(numbered_clients(self.clients), "client-numbers")
         stored = self.known.client_numbers
         new = self.clients.select("email", "first_raw_id").join(stored, "email", "left_anti")
         numbered = assign_ids(new, stored, "client_no", ["first_raw_id"]).select(*stored.columns)
