@@ -441,8 +441,11 @@ def closed_rows(rows: DataFrame, params: LoadParams) -> DataFrame:
 
 
 def deal_terms(rows: DataFrame, params: LoadParams) -> DataFrame:
-    """Per listing with a closed row: first and last closed rows' terms."""
-    return closed_rows(rows, params).groupBy(*LISTING_KEY).agg(
+    """Per listing with a closed row: first and last closed rows' terms.
+
+    Few listings close twice, so combining before the shuffle would sort and spill all rows and drop hardly any.
+    """
+    return closed_rows(rows, params).repartition(*LISTING_KEY).groupBy(*LISTING_KEY).agg(
         _first(["buyer_email", "agent_email", "closing_date", "commission_pct", "service_type"]).alias("f"),
         _last(["agreed_price", "closing_date", "commission_pct"]).alias("l"),
         F.min("raw_id").alias("first_raw_id"))

@@ -68,3 +68,17 @@ def test_whole_feed_lines_are_sorted_only_after_their_shuffle(spark):
     above, below = latest._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(raw_id")
     assert "Sort" in above and "Sort" not in below
     assert sorted(map(tuple, latest.select("raw_id", "status").collect())) == [(1, "Closed"), (2, "Expired")]
+
+
+def test_closed_rows_are_sorted_only_after_their_shuffle(spark):
+    day = dt.date(2024, 5, 1)
+    rows = spark.createDataFrame(
+        [(1, "1 Elm", "01001", day, "Closed", "b1", 100, 1), (2, "1 Elm", "01001", day, "Closed", "b2", 200, 2),
+         (3, "1 Elm", "01001", day, "Active", "b3", 300, 3), (4, "2 Oak", "01001", day, "Closed", "b4", 400, 4)],
+        "raw_id long, property_address string, zip_code string, transaction_date date, status string, buyer_email string, agreed_price long, idx long")
+    rows = rows.selectExpr("*", "'a1' AS agent_email", "'Sell' AS service_type", "5.00BD AS commission_pct")
+    terms = load.deal_terms(rows, load.LoadParams())
+    above, below = terms._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(property_address")
+    assert "Sort" in above and "Sort" not in below
+    got = terms.select("property_address", "f.buyer_email", "l.agreed_price", "first_raw_id").collect()
+    assert sorted(map(tuple, got)) == [("1 Elm", "b1", 200, 1), ("2 Oak", "b4", 400, 4)]
